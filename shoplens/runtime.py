@@ -40,6 +40,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def _join(root: str, name: str) -> str:
-    if "://" in root:
+    if ":" in root.split("/", 1)[0]:
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
