@@ -7,6 +7,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions import is_step, pct
 from shoplens.schema import PURCHASE
@@ -14,7 +15,7 @@ from shoplens.schema import PURCHASE
 USER = "user_id"
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _two_sided_p(z: pd.Series) -> pd.Series:
     """Two-sided normal p-value, erfc(|z| / sqrt 2). Spark has no normal
     CDF; this runs once per experiment arm, on aggregated rows."""

@@ -289,3 +289,19 @@ def _read_file_sink(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+# Reference SQL for the final states, for testing against DuckDB.
+HOURLY_TYPE_COUNTS_SQL = """
+SELECT CAST(date_trunc('hour', timezone('UTC', event_time)) AS TIMESTAMP) AS hour, event_type,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM shop_events GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+ABANDONED_CART_STATE_SQL = """
+SELECT user_session, count(*) FILTER (WHERE event_type = 'cart') AS cart_events,
+       max(event_time) AS last_event_time
+FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_session
+HAVING count(*) FILTER (WHERE event_type = 'cart') > 0
+   AND count(*) FILTER (WHERE event_type = 'purchase') = 0
+"""
