@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import count_step, is_step, utc_timestamp
+from shoplens.runtime import checkpoint_root
 from shoplens.schema import CART, PURCHASE, REMOVE_FROM_CART, VIEW
 
 SESSION = "user_session"
@@ -122,8 +123,8 @@ def session_features(ev: DataFrame, labels: DataFrame | None = None) -> DataFram
 def session_purchase_propensity(
     ev: DataFrame,
     cutoff: str = "2026-10-25 00:00:00 UTC",
-    max_iter: int = 40,
-    max_depth: int = 5,
+    max_iter: int = 15,
+    max_depth: int = 4,
     seed: int = 7,
 ) -> DataFrame:
     """Score each session starting at or after ``cutoff`` with its chance of
@@ -132,7 +133,10 @@ def session_purchase_propensity(
     Output: ``user_session, label, score`` (probability in [0, 1]).
     """
     start = utc_timestamp(cutoff)
-    feats = session_features(ev)
+    # Training reads the features once per boosting round: materialise them
+    # in the checkpoint directory so rounds do not recompute the event join.
+    checkpoint_root(ev.sparkSession)
+    feats = session_features(ev).checkpoint()
     train = feats.where(F.col("started_at") < start)
     score = feats.where(F.col("started_at") >= start)
     model = Pipeline(
