@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (
+    activity,
     experiments,
     funnel,
     products,
@@ -242,6 +243,10 @@ def streak_buyer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks.streak_buyer_comparison(_ev(spark, data_dir), k=20)
 
 
+def user_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.activity_windows(_ev(spark, data_dir), gap_minutes=30)
+
+
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.user_activity_profile(_ev(spark, data_dir))
 
