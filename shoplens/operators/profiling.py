@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.quantiles import exact_percentiles
 from shoplens.schema import NUMERIC_EVENT_COLUMNS
 
 
@@ -105,11 +106,11 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_EVENT
     """Count, mean, sample deviation, min, quartiles and max of numeric
     columns, ids included, over their non-NULL values.
 
-    The mean divides an exact decimal sum by the count, so 19-digit ids
-    do not lose digits in a running floating sum. Quartiles interpolate linearly between order statistics (position
-    ``q * (count - 1)``). They are exact: their final merge holds one
-    counter per distinct value of the column. For columns with very many
-    distinct values, ``approx_column_quartiles`` answers with fixed memory.
+    The mean divides an exact decimal sum by the count, so 19-digit ids do
+    not lose digits in a running floating sum. Quartiles interpolate
+    linearly between order statistics (position ``q * (count - 1)``) and are
+    exact; they come from ``exact_percentiles``, which never gathers a
+    column's distinct values in one task (ids can have billions).
     """
     aggs = []
     for i, c in enumerate(columns):
@@ -119,12 +120,10 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_EVENT
             (F.sum(x.cast("decimal(38,2)")).cast("double") / F.count(x)).alias(f"_mean{i}"),
             F.stddev_samp(x).cast("double").alias(f"_std{i}"),
             F.min(x).cast("double").alias(f"_min{i}"),
-            F.percentile(x.cast("double"), [0.25, 0.5, 0.75]).alias(f"_q{i}"),
             F.max(x).cast("double").alias(f"_max{i}"),
         ]
-    agg = df.agg(*aggs)
-    return _unpivot_row(
-        agg,
+    stats = _unpivot_row(
+        df.agg(*aggs),
         [
             (
                 c,
@@ -133,15 +132,24 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_EVENT
                     ("mean", F.col(f"_mean{i}")),
                     ("std", F.col(f"_std{i}")),
                     ("min", F.col(f"_min{i}")),
-                    ("p25", F.col(f"_q{i}")[0]),
-                    ("p50", F.col(f"_q{i}")[1]),
-                    ("p75", F.col(f"_q{i}")[2]),
                     ("max", F.col(f"_max{i}")),
                 ],
             )
             for i, c in enumerate(columns)
         ],
     )
+    quartiles = None
+    for c in columns:
+        q = exact_percentiles(df, c, [0.25, 0.5, 0.75]).select(
+            F.lit(c).alias("column_name"),
+            F.col("p0").alias("p25"),
+            F.col("p1").alias("p50"),
+            F.col("p2").alias("p75"),
+        )
+        quartiles = q if quartiles is None else quartiles.unionByName(q)
+    return stats.join(quartiles, "column_name").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def _describe_sql(c: str) -> str:
