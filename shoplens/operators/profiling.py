@@ -117,7 +117,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_EVENT
         x = F.col(c)
         aggs += [
             F.count(x).alias(f"_c{i}"),
-            (F.sum(x.cast("decimal(38,2)")).cast("double") / F.count(x)).alias(f"_mean{i}"),
+            F.try_divide(F.sum(x.cast("decimal(38,2)")).cast("double"), F.count(x)).alias(f"_mean{i}"),
             F.stddev_samp(x).cast("double").alias(f"_std{i}"),
             F.min(x).cast("double").alias(f"_min{i}"),
             F.max(x).cast("double").alias(f"_max{i}"),
