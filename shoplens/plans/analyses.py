@@ -13,6 +13,7 @@ from shoplens.operators import (
     activity,
     experiments,
     funnel,
+    landing,
     products,
     profiles,
     profiling,
@@ -154,6 +155,21 @@ def abnormal_cart_sessions_by_source(spark: SparkSession, data_dir: str) -> Data
     return funnel.abnormal_cart_sessions_by_source(_ev(spark, data_dir), ctx, min_carts=20)
 
 
+def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = read_table(spark, data_dir, SESSION_CONTEXT)
+    return landing.funnel_by_device(_ev(spark, data_dir), ctx)
+
+
+def zero_cart_sessions_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = read_table(spark, data_dir, SESSION_CONTEXT)
+    return landing.zero_cart_sessions_by_template(_ev(spark, data_dir), ctx)
+
+
+def weekly_retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = read_table(spark, data_dir, SESSION_CONTEXT)
+    return landing.weekly_retention_by_source(_ev(spark, data_dir), ctx)
+
+
 def session_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.session_purchase_propensity(_ev(spark, data_dir))
 
