@@ -31,7 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def conform_events(df: DataFrame) -> DataFrame:
-    """Select the nine event columns with their declared types and order."""
+    """Select the nine event columns with their declared types and order.
+
+    A table stored with exactly the declared schema is returned as it is:
+    the casting projection would change nothing, and building it costs the
+    driver a round trip per column on every analysis.
+    """
+    if df.schema == EVENT_SCHEMA:
+        return df
     return df.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields]
     )
