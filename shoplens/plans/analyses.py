@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (
     activity,
+    catalog,
     experiments,
     funnel,
     landing,
@@ -22,7 +23,7 @@ from shoplens.operators import (
     streaks,
     tracking,
 )
-from shoplens.sources.tables import AB_ASSIGNMENTS, SESSION_CONTEXT, read_events, read_table
+from shoplens.sources.tables import AB_ASSIGNMENTS, PRODUCT_CATALOG, SESSION_CONTEXT, read_events, read_table
 
 
 def _ev(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +104,10 @@ def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.deduplicate_events(_ev(spark, data_dir))
 
 
+def catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_mismatches(_ev(spark, data_dir), read_table(spark, data_dir, PRODUCT_CATALOG))
+
+
 def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.event_validation_report(_ev(spark, data_dir))
 
@@ -193,6 +198,10 @@ def product_share_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_share_in_category(_ev(spark, data_dir), min_pct=10)
 
 
+def purchase_price_vs_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.purchase_price_vs_list(_ev(spark, data_dir), read_table(spark, data_dir, PRODUCT_CATALOG))
+
+
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.approx_top_products(_ev(spark, data_dir))
 
