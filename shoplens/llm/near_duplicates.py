@@ -13,9 +13,9 @@ documents of similarity s share a key with probability
 above. Only links confirmed on the full sets count.
 
 No step gathers a bucket or emits all its pairs. Documents with equal sets are
-one node. In each bucket the least node is the pivot, and every node is first
-compared with the least of its pivots alone; only nodes that share a bucket but
-are still in different components are compared with each other.
+one node. Each bucket draws a pivot, and every node is first compared with one
+pivot alone, which joins most groups. Nodes whose buckets still hold different
+components are then compared through an exact filter on their rarest shingles.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -35,6 +35,8 @@ WIDTH = 5
 PERCENT = 75
 ROWS = 3
 BANDS = 16
+#: Rounds of comparing every node with one pivot.
+PIVOT_TURNS = 2
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -126,6 +128,48 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _placed(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    return keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _still_mixed(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of those buckets that hold more than one component."""
+    placed = _placed(keys, groups)
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed, "key", "left_semi")
+
+
+def _pivot_pairs(keys: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """One pair for each node: of the pivots that its buckets draw this turn,
+    the one of another component that it meets most often."""
+    placed = _placed(keys, groups)
+    drawn = F.min_by(F.struct("node", "component"), F.struct(F.xxhash64(F.lit(turn), "node"), "node"))
+    pivots = placed.groupBy("key").agg(drawn.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    met = placed.join(pivots.select("key", "pivot"), "key").where("component != pivot.component").groupBy("node", F.col("pivot.node").alias("pivot"))
+    best = met.agg(F.count("*").alias("n")).groupBy("node").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
+    return best.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+
+
+def _close_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs of different components that may still be links, from rows (node,
+    component, shingles). This filter is exact: order the shingles of every set
+    by how rare they are; two sets that are similar enough have a first common
+    shingle so early that the rest can hold the overlap they need."""
+    rows = sets.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = rows.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    by_node = Window.partitionBy("node")
+    place = F.row_number().over(by_node.orderBy("held", "shingle")) + F.col("n") - F.count("*").over(by_node)
+    early = rows.join(held, "shingle").withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - PERCENT) * F.col("n"))
+    a, b = (early.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "place"))) for side in "ab")
+    room = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    enough = (100 + PERCENT) * room >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    return (
+        a.join(b, (a["shingle"] == b["shingle"]) & (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b")) & enough)
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (least doc_id of its group) and ``kept`` (whether it is
@@ -142,26 +186,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     keys = stored(_table_keys(nodes), "table-keys")
 
-    pivots = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    first = stored(keys.join(pivots, "key").groupBy("node").agg(F.min("pivot").alias("a")).select("a", F.col("node").alias("b")), "first-pairs")
     sets = stored(
-        texts.join(first.select(F.col("b").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>"),
+        texts.join(keys.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
-    links = stored(_confirmed(first.where("a < b"), sets), "links")
-    groups = components(links)
-
-    placed = keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(placed.join(mixed, "key", "left_semi"), "apart")
-    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n_shingles", "component"))) for side in "ab")
-    alike = (100 * F.col("n_shingles_a") >= PERCENT * F.col("n_shingles_b")) & (100 * F.col("n_shingles_b") >= PERCENT * F.col("n_shingles_a"))
-    rest = (
-        a.join(b, (a["key"] == b["key"]) & (F.col("component_a") < F.col("component_b")) & alike)
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-        .distinct()
-    )
-    groups = components(links.unionByName(stored(_confirmed(rest, sets), "more-links")))
+    links, groups = None, nodes.select("node", F.col("node").alias("component"))
+    for turn in range(PIVOT_TURNS):
+        found = stored(_confirmed(_pivot_pairs(keys, groups, turn), sets), "links")
+        links = found if links is None else links.unionByName(found)
+        groups = components(links)
+    apart = _still_mixed(keys, groups).select("node", "component").distinct()
+    rest = _close_pairs(apart.join(sets, apart["node"] == sets["doc_id"]).select("node", "component", "shingles"))
+    groups = components(links.unionByName(stored(_confirmed(rest, sets), "links")))
 
     least = nodes.join(groups, "node", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component"))
     return rows.join(least, ["set_a", "set_b", "n_shingles"], "left").select(
