@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, mixing, near_duplicates, sharding
+from shoplens.llm import chat, decontamination, language_models, mixing, near_duplicates, quality, secrets, sharding
 from shoplens.sources.tables import read_table
 
 SHARDS = 8
@@ -20,6 +20,57 @@ def _digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document; the digest covers those that stand alone."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    alone = [kind.name for kind in secrets.KINDS if not kind.weak]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(number, alone),
+        _digest(listed(F.filter("secrets", lambda s: s["kind"].isin(alone)))).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document. A third of the documents, picked by their
+    id, is held out: the models learn from the others' ``lang``."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False)))
+    models = language_models.fit_language_models(docs.where("NOT held_out"))
+    return language_models.identify_languages(docs.drop("lang"), models).drop("text")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts, votes and verdict of every document."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What the formatted conversations say when they are read back: all turns,
+    and the text that a model learns to write."""
+    whole = F.array_join("segments.text", "").alias("formatted")
+    loss = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.unescaped(s["text"])), "").alias("loss")
+    read = chat.format_conversations(turns).select("conv_id", "valid", whole, loss).select("*", chat.read_back(F.col("formatted")).alias("turns"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _digest(said).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        _digest(F.col("loss")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid",
+    )
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
