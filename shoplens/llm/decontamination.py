@@ -139,8 +139,8 @@ def _search(tables) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``hits`` (positions of the
     words inside any occurrence, from 0), ``items`` (item_ids whose patterns
-    occur, sorted as strings) and ``contaminated``: at least one word in twenty
-    is hit.
+    occur, sorted as strings), ``contaminated``: at least one word in twenty is
+    hit, and ``row_key``, the ``xxhash64`` of doc_id and text.
 
     Reads ``doc_id`` and ``text`` of the documents and ``item_id`` and ``text``
     of the benchmark. Null and blank texts have no words and no patterns; hits
@@ -151,7 +151,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     that size, each in a pass of its own, and the hits are put together.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("row_key"))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     blocks = math.ceil((benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     passes = []
     for block in range(blocks):
@@ -167,4 +167,4 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
         every = texts.select(F.col("doc_id").alias("id"), F.col("row_key").alias("key"))
         found = every.join(found, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("row_key")))
     n_hit = F.size("hits")
-    return found.select("doc_id", "n_words", "hits", "items", ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
+    return found.select("doc_id", "n_words", "hits", "items", ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"), "row_key")

@@ -55,36 +55,47 @@ def source_targets(totals: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, *, seed: int = 0, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """One row per document: ``doc_id``, ``size`` in words, ``source_size``,
-    ``target`` (words that the mix takes of its source) and ``repeats``.
-
-    Reads ``doc_id``, ``text`` and ``source``. Documents without a source are a
-    source of their own; sources that ``weights`` doesn't list have weight 0.
-    Null and blank texts have size 0. The result depends on the rows and the
-    seed alone, and each source misses its target by half a document at most.
+    """Add ``size`` in words, ``source_size``, ``target`` (words that the mix
+    takes of the source) and ``repeats`` to the documents.
+
+    Reads ``doc_id``, ``text`` and ``source``; other columns stay, those named
+    like a new one are replaced. Documents without a source are a source of their
+    own; sources that ``weights`` doesn't list have weight 0. Null and blank
+    texts have size 0. The result depends on the rows and the seed alone. Each
+    source misses its target by half a document at most, where rows with equal
+    doc_id and text count as one document, as they are taken alike.
     """
-    drawn = F.xxhash64(F.lit(seed), "doc_id")
-    sizes = stored(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), drawn.alias("drawn")),
-        "document-sizes",
-    ).withColumn("slice", F.pmod("drawn", F.lit(SLICES)))
-    slices = sizes.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+    new = ("size", "source_size", "target", "repeats", "drawn")
+    kept = [c for c in docs.columns if c.lower() not in new]
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = docs.select(*kept, words.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("drawn"))
+
+    sizes = stored(sized.select("source", "size", "drawn"), "document-sizes").withColumn("slice", F.pmod("drawn", F.lit(SLICES)))
+    slices = stored(sizes.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "slice-sizes")
     totals = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
     weighed = totals.join(weights.select(F.col("source").alias("s"), "weight"), F.col("source").eqNullSafe(F.col("s")), "left")
     targets = source_targets(weighed.select("source", "source_size", F.coalesce("weight", F.lit(0)).alias("weight")), max_epochs)
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    targets = targets.withColumnRenamed("source", "s")
 
+    # The rest ends inside one slice of each source; only its documents are sorted.
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.select("source", "slice", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0)).alias("slice_start"))
-    starts = starts.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    starts = starts.withColumnsRenamed({"source": "s", "slice": "k"})
-
-    inside = Window.partitionBy("source", "slice").orderBy("drawn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    middle = F.col("slice_start") + F.col("in_slice") + F.col("size") / 2
-    return (
-        sizes.withColumn("in_slice", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
-        .withColumn("epochs", epochs)
-        .withColumn("repeats", F.col("epochs") + (middle < F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
-        .select("doc_id", "size", "source_size", "target", "repeats")
+    starts = slices.select("source", F.col("slice").alias("last_slice"), "slice_size", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0)).alias("start"))
+    last = starts.join(targets, F.col("source").eqNullSafe(F.col("s"))).where("start <= rest AND rest < start + slice_size")
+    last = stored(last.select("s", "source_size", "target", "epochs", "rest", "last_slice", "start"), "last-slices")
+    inside = sizes.join(last.select("s", "last_slice", "rest", "start"), F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("last_slice")))
+    alike = inside.groupBy("source", "drawn", "rest", "start").agg(F.sum("size").alias("size"))
+    earlier = Window.partitionBy("source").orderBy("drawn").rowsBetween(Window.unboundedPreceding, -1)
+    middle = F.col("start") + F.coalesce(F.sum("size").over(earlier), F.lit(0)) + F.col("size") / 2
+    cuts = alike.withColumn("middle", middle).where("middle < rest").groupBy(F.col("source").alias("cut_source")).agg(F.max("drawn").alias("cut"))
+
+    # One row per source; where the whole rest is taken or none, there is no last slice.
+    plan = targets.join(last.select(F.col("s").alias("last_source"), "last_slice"), F.col("s").eqNullSafe(F.col("last_source")), "left")
+    plan = plan.join(cuts, F.col("s").eqNullSafe(F.col("cut_source")), "left")
+    plan = stored(plan.select("s", "source_size", "target", "epochs", "last_slice", "cut").coalesce(1), "source-plan")
+    place = F.pmod("drawn", F.lit(SLICES))
+    taken = (place < F.col("last_slice")) | ((place == F.col("last_slice")) & (F.col("drawn") <= F.coalesce("cut", F.lit(-(1 << 63)))))
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
+        *kept, "size", "source_size", "target", (F.col("epochs") + F.coalesce(taken, F.lit(False)).cast("long")).alias("repeats")
     )

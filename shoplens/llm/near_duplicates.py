@@ -38,7 +38,7 @@ BANDS = 16
 #: Rounds of comparing every node with one pivot.
 PIVOT_TURNS = 2
 
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SKETCH = "doc_id long, row_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -82,11 +82,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"][low:high].cast(pa.int64()),
+                    batch["row_key"][low:high],
                     pa.array([len(s) for s in sets], pa.int64()),
                     *(pa.array(s.view(np.int64)) for s in sums),
                     pa.ListArray.from_arrays(np.arange(0, bands.size + 1, 2 * BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                ["doc_id", "row_key", "n_shingles", "set_a", "set_b", "bands"],
             )
 
 
@@ -172,8 +173,8 @@ def _close_pairs(sets: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (size of its set),
-    ``component_id`` (least doc_id of its group) and ``kept`` (whether it is
-    that document).
+    ``component_id`` (least doc_id of its group), ``kept`` (whether it is that
+    document) and ``row_key``, the ``xxhash64`` of doc_id and text.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Null and blank
     texts have an empty set and are linked with nothing. Rows with equal texts
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     a row with its very set, and else is a group of its own with a null
     component_id and kept. An empty table gives an empty result.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     rows = stored(texts.mapInArrow(_sketch, SKETCH), "sketches")
     nodes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     keys = stored(_table_keys(nodes), "table-keys")
@@ -205,4 +206,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("component", "doc_id")).alias("kept"),
+        "row_key",
     )

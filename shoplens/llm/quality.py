@@ -2,8 +2,9 @@
 
 Every rule looks at one property of a text and votes that the text is good (1),
 that it is poor (-1), or abstains (0). No labels are needed: expectation
-maximisation over the votes of the whole corpus estimates how often each rule is
-right, and the posterior probability of a good text follows from its votes.
+maximisation over the votes of the whole corpus estimates how often each rule
+votes for good and for poor texts, and so how much its vote says. The posterior
+probability of a good text follows from its votes.
 
 The corpus is reduced to the number of documents with each combination of
 votes; the estimation runs on that table. Everything is column expressions.
@@ -12,7 +13,6 @@ votes; the estimation runs on that table. Everything is column expressions.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,14 @@ LEAST_WORDS = 10
 REPEATED_PERCENT = 20
 KEPT_FROM = 0.5
 ROUNDS = 15
-#: Estimates stay inside these bounds: a rule is right more often than not.
-ACCURACY, GOOD_SHARE = (0.55, 0.98), (0.05, 0.95)
+#: The first estimate of every rule, and the number of texts that it counts as.
+START = {"for_good": 0.9, "against_good": 0.02, "for_poor": 0.5, "against_poor": 0.4}
+SMOOTHING = 10
+#: Limit of a vote's log-odds, so that no rule decides alone.
+MOST_SAID = 3.0
+GOOD_SHARE = (0.5, 0.98)
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_lettered")
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -40,7 +44,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
     ``n_dup_lines``: lines with a word that equal an earlier line.
     ``n_repeat_words``: words in windows of ``WINDOW`` words that occur twice or
-    more in the text, the first occurrence included.
+    more in the text, the first occurrence included. ``n_lettered``: words with
+    a letter.
     """
     kept = [c for c in docs.columns if c.lower() not in ("text", *COUNTS)]
     text = F.coalesce("text", F.lit(""))
@@ -55,6 +60,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
         _without(text, spaces + ascii_marks).alias("n_letters"),
         F.regexp_count(text, F.lit(r"[A-Z]")).alias("n_capitals"),
+        F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*")).alias("n_lettered"),
     )
     hashed = words.select("*", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).drop("words")
     starts = F.slice("hashes", F.lit(1), F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0)))
@@ -75,8 +81,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return placed.select(*kept, *[counts.get(c, F.col(c)).cast("long").alias(c) for c in COUNTS])
 
 
-def _vote(value: Column, good: Column, poor: Column) -> Column:
-    return F.when(value.isNull(), 0).when(good, 1).when(poor, -1).otherwise(0)
+def _vote(good: Column, poor: Column) -> Column:
+    return F.when(good, 1).when(poor, -1).otherwise(0)
 
 
 def votes() -> dict[str, Column]:
@@ -87,47 +93,56 @@ def votes() -> dict[str, Column]:
         return F.when(whole > 0, part / whole)
 
     def low(value: Column, good: float, poor: float) -> Column:
-        return _vote(value, value <= good, value > poor)
+        return _vote(value <= good, value > poor)
+
+    def high(value: Column, good: float, poor: float) -> Column:
+        return _vote(value >= good, value < poor)
 
     length = share(c["word_chars"], c["n_words"])
-    letters = share(c["n_letters"], c["word_chars"])
     return {
-        "long_enough": _vote(c["n_words"], c["n_words"] >= 30, c["n_words"] < LEAST_WORDS),
-        "word_length": _vote(length, length.between(3, 10), ~length.between(2, 15)),
+        "long_enough": high(c["n_words"], 30, LEAST_WORDS),
+        "word_length": _vote(length.between(3, 10), ~length.between(2, 15)),
         "few_symbols": low(share(c["n_symbols"], c["n_words"]), 0.02, 0.1),
-        "mostly_letters": _vote(letters, letters >= 0.85, letters < 0.7),
+        "mostly_letters": high(share(c["n_letters"], c["word_chars"]), 0.85, 0.7),
+        "mostly_lettered": high(F.when(c["n_words"] >= 30, c["n_lettered"] / c["n_words"]), 0.9, 0.8),
         "few_capitals": low(share(c["n_capitals"], c["n_letters"]), 0.15, 0.4),
         "new_lines": low(share(c["n_dup_lines"], c["n_lines"]), 0.05, 0.3),
         "new_words": low(share(c["n_repeat_words"], c["n_words"]), 0.05, REPEATED_PERCENT / 100),
     }
 
 
-def _log_odds(share: float) -> float:
-    return math.log(share / (1 - share))
-
-
-def _posterior(accuracy: dict[str, float], good: float) -> Column:
-    odds = reduce(Column.__add__, (F.col(rule) * _log_odds(a) for rule, a in accuracy.items()), F.lit(_log_odds(good)))
+def _posterior(chances: dict[str, dict[str, float]], good: float) -> Column:
+    """The probability that a text is good, from its votes. A vote for a text
+    never counts against it, nor the other way round."""
+    odds = F.lit(math.log(good / (1 - good)))
+    for rule, chance in chances.items():
+        for_it = min(max(math.log(chance["for_good"] / chance["for_poor"]), 0.0), MOST_SAID)
+        against_it = max(min(math.log(chance["against_good"] / chance["against_poor"]), 0.0), -MOST_SAID)
+        odds += F.when(F.col(rule) > 0, for_it).when(F.col(rule) < 0, against_it).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 
-def rule_accuracies(voted: DataFrame) -> tuple[dict[str, float], float]:
-    """How often each rule is right when it votes, and the share of good texts,
-    from rows that have a column of votes for each rule."""
+def rule_accuracies(voted: DataFrame) -> tuple[dict[str, dict[str, float]], float]:
+    """For each rule, how often it votes for and against good and poor texts;
+    and the share of good texts. Reads rows with a column of votes per rule."""
     rules = list(votes())
     combinations = stored(voted.groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1), "vote-counts")
-    accuracy, good = dict.fromkeys(rules, 0.8), 0.8
-
-    def inside(value: float | None, bounds: tuple[float, float], old: float) -> float:
-        return old if value is None else min(max(value, bounds[0]), bounds[1])
-
+    chances, good = {rule: dict(START) for rule in rules}, 0.8
+    classes, sides = {"good": F.col("p") * F.col("n"), "poor": (1 - F.col("p")) * F.col("n")}, {"for": 1, "against": -1}
+    sums = [
+        F.sum(F.when(F.col(rule) == vote, weight).otherwise(0.0)).alias(f"{rule} {side}_{kind}")
+        for rule in rules
+        for side, vote in sides.items()
+        for kind, weight in classes.items()
+    ]
     for _ in range(ROUNDS):
-        p = F.col("p")
-        right = [F.try_divide(F.sum(F.when(F.col(r) == 1, p).when(F.col(r) == -1, 1 - p) * F.col("n")), F.sum(F.abs(F.col(r)) * F.col("n"))).alias(r) for r in rules]
-        found = combinations.withColumn("p", _posterior(accuracy, good)).agg(*right, F.try_divide(F.sum(p * F.col("n")), F.sum("n")).alias("good")).first()
-        accuracy = {r: inside(found[r], ACCURACY, accuracy[r]) for r in rules}
-        good = inside(found["good"], GOOD_SHARE, good)
-    return accuracy, good
+        found = combinations.withColumn("p", _posterior(chances, good)).agg(*sums, *[F.sum(weight).alias(kind) for kind, weight in classes.items()]).first()
+        if found["good"] is None:
+            break
+        for rule in rules:
+            chances[rule] = {c: (found[f"{rule} {c}"] + SMOOTHING * START[c]) / (found[c.split("_")[1]] + SMOOTHING) for c in START}
+        good = min(max(found["good"] / (found["good"] + found["poor"]), GOOD_SHARE[0]), GOOD_SHARE[1])
+    return chances, good
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontamination, language_models, mixing, near_duplicates, quality, secrets, sharding
+from shoplens.llm import chat, decontamination, language_models, mixing, near_duplicates, quality, repeated_lines, secrets, sharding
 from shoplens.sources.tables import read_table
 
 SHARDS = 8
@@ -48,6 +48,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_models.identify_languages(docs.drop("lang"), models).drop("text")
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    cut = repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "chunks_removed", F.length("text").cast("long").alias("n_chars"), _digest(F.coalesce("text", F.lit(""))).alias("text_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts, votes and verdict of every document."""
     return quality.judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -73,7 +79,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents")).drop("row_key")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
