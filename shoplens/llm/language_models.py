@@ -34,8 +34,8 @@ REJECTED_SHARE, MARGIN = 0.001, 0.75
 PRIOR_CHARS = 50
 #: Weight of a bit in the confidence; bits of one text aren't independent.
 TEMPERATURE = 0.1
-#: Distinct words that a task remembers.
-MEMORY = 1 << 20
+#: Distinct words that a task remembers, and that it scores at a time.
+MEMORY, PIECE = 1 << 20, 1 << 15
 
 UNKNOWN = "und"
 NON_LETTERS = byte_set((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -152,9 +152,10 @@ class _Scorer:
         fresh = np.flatnonzero(~np.isin(keys, self.known, assume_unique=True))
         if len(fresh):
             words = [data[begin[i] : end[i]].tobytes().decode().lower() for i in index[fresh]]
+            bits = [self.models.word_bits(words[i : i + PIECE]) for i in range(0, len(words), PIECE)]
             known = np.concatenate([self.known, keys[fresh]])
             order = np.argsort(known)
-            self.known, self.bits = known[order], np.concatenate([self.bits, self.models.word_bits(words)])[order]
+            self.known, self.bits = known[order], np.concatenate([self.bits, *bits])[order]
         follow = np.cumsum((data & 0xC0) != 0x80)  # code points up to each byte
         chars = np.concatenate([[0], np.cumsum(follow[end - 1] - follow[begin] + 2)])
         bits = self.bits[np.searchsorted(self.known, keys)][inverse]

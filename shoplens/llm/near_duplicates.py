@@ -13,8 +13,8 @@ documents of similarity s share a key with probability
 above. Only links confirmed on the full sets count.
 
 No step gathers a bucket or emits all its pairs. Documents with equal sets are
-one node. Each bucket draws a pivot, and every node is first compared with one
-pivot alone, which joins most groups. Nodes whose buckets still hold different
+one node. Each bucket draws a pivot, and every node is first compared with a few
+pivots alone, which joins most groups. Nodes whose buckets still hold different
 components are then compared through an exact filter on their rarest shingles.
 """
 
@@ -35,8 +35,8 @@ WIDTH = 5
 PERCENT = 75
 ROWS = 3
 BANDS = 16
-#: Rounds of comparing every node with one pivot.
-PIVOT_TURNS = 2
+#: Rounds of comparing nodes with pivots: how many pivots each node meets at most.
+PIVOT_TURNS = (1, 8, 16, 16)
 
 SKETCH = "doc_id long, row_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -141,13 +141,14 @@ def _still_mixed(keys: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(keys: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """One pair for each node: of the pivots that its buckets draw this turn,
-    the one of another component that it meets most often."""
-    placed = _placed(keys, groups)
-    drawn = F.min_by(F.struct("node", "component"), F.struct(F.xxhash64(F.lit(turn), "node"), "node"))
-    pivots = placed.groupBy("key").agg(drawn.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    met = placed.join(pivots.select("key", "pivot"), "key").where("component != pivot.component").groupBy("node", F.col("pivot.node").alias("pivot"))
-    best = met.agg(F.count("*").alias("n")).groupBy("node").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
+    """A few pairs for each node. Buckets fall into classes, and those of a class
+    prefer the same pivots. Of the pivots in other components that a node's
+    buckets draw, it is paired with the one of each class that it meets most."""
+    placed = _placed(keys, groups).withColumn("class", F.pmod("key", F.lit(PIVOT_TURNS[turn])))
+    drawn = F.min_by(F.struct("node", "component"), F.struct(F.xxhash64(F.lit(turn), "class", "node"), "node"))
+    pivots = placed.groupBy("key", "class").agg(drawn.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    met = placed.join(pivots.select("key", "pivot"), "key").where("component != pivot.component").groupBy("node", "class", F.col("pivot.node").alias("pivot"))
+    best = met.agg(F.count("*").alias("n")).groupBy("node", "class").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
     return best.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "shingle-sets",
     )
     links, groups = None, nodes.select("node", F.col("node").alias("component"))
-    for turn in range(PIVOT_TURNS):
+    for turn in range(len(PIVOT_TURNS)):
         found = stored(_confirmed(_pivot_pairs(keys, groups, turn), sets), "links")
         links = found if links is None else links.unionByName(found)
         groups = components(links)
