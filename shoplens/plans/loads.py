@@ -8,9 +8,10 @@ table read back, so what they return is what a later job would read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shoplens.operators.sampling import user_sample
-from shoplens.schema import EVENT_COLUMNS
+from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from shoplens.runtime import new_run_dir
 from shoplens.sources import delivery
 from shoplens.sources.event_table import (
@@ -53,7 +54,8 @@ def ingest_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tolerant ingest of the delivery files; returns the written valid rows."""
     out = new_run_dir(spark, "ingest")
     events_dir, _ = ingest_lines(spark, read_table(spark, data_dir, EVENT_DROPS), out)
-    return spark.read.parquet(events_dir).select(*EVENT_COLUMNS, *SOURCE_COLUMNS)
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
+    return spark.read.schema(schema).parquet(events_dir).select(*EVENT_COLUMNS, *SOURCE_COLUMNS)
 
 
 def rejected_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
