@@ -60,6 +60,10 @@ def session_labels(ev: DataFrame) -> DataFrame:
     )
 
 
+#: What is known when a session starts.
+START_FEATURES = ["user_prior_sessions", "user_prior_purchases", "start_hour", "start_dow"]
+
+
 def session_features(ev: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """One feature row per non-NULL session, from rows before its first
     purchase, plus the user's earlier sessions and purchases."""
@@ -86,23 +90,21 @@ def session_features(ev: DataFrame, labels: DataFrame | None = None) -> DataFram
         F.max(price).alias("max_price"),
         F.sum(F.when(is_step(CART), price)).alias("cart_price"),
     )
-    # The user's history before this session: earlier sessions and how many
-    # of them purchased. A window over one row per session of the user.
-    w = (
-        Window.partitionBy("user_id")
-        .orderBy("started_at", SESSION)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # The user's history before this session starts: sessions begun and
+    # purchasing sessions whose first purchase has happened by then. Starts and
+    # purchases form one timeline per known user.
+    known = labels.where(F.col("user_id").isNotNull())
+    begun = known.select("user_id", SESSION, F.unix_micros("started_at").alias("at"), F.lit(0).alias("bought"))
+    bought = known.where("label = 1").select(
+        "user_id", F.lit(None).cast("string").alias(SESSION), F.unix_micros("first_purchase").alias("at"), F.lit(1).alias("bought")
     )
-    history = labels.select(
-        SESSION,
-        "user_id",
-        "started_at",
-        "label",
-        F.when(F.col("user_id").isNotNull(), F.count("*").over(w)).otherwise(0).alias("user_prior_sessions"),
-        F.when(F.col("user_id").isNotNull(), F.coalesce(F.sum("label").over(w), F.lit(0)))
-        .otherwise(0)
-        .alias("user_prior_purchases"),
+    w = Window.partitionBy("user_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    past = (
+        begun.unionByName(bought)
+        .select(SESSION, F.sum(1 - F.col("bought")).over(w).alias("user_prior_sessions"), F.sum("bought").over(w).alias("user_prior_purchases"))
+        .where(F.col(SESSION).isNotNull())
     )
+    history = labels.select(SESSION, "started_at", "label").join(past, SESSION, "left")
     us = F.unix_micros("started_at")
     feats = history.join(agg, SESSION, "left").select(
         SESSION,
@@ -137,22 +139,17 @@ def session_purchase_propensity(
     # in the checkpoint directory so rounds do not recompute the event join.
     checkpoint_root(ev.sparkSession)
     feats = session_features(ev).checkpoint()
-    train = feats.where(F.col("started_at") < start)
-    score = feats.where(F.col("started_at") >= start)
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTClassifier(
-                labelCol="label",
-                featuresCol="features",
-                maxIter=max_iter,
-                maxDepth=max_depth,
-                seed=seed,
-            ),
-        ]
-    ).fit(train)
-    scored = model.transform(score)
-    return scored.select(
+    # A session that opens with a purchase has no earlier rows, which alone would
+    # give its label away. Such sessions teach nothing, and are scored from what
+    # is known when a session starts.
+    late, seen = F.col("started_at") >= start, F.col("events") > 0
+    train = feats.where(~late & seen)
+    scored = []
+    for columns, rows in ((FEATURES, feats.where(late & seen)), (START_FEATURES, feats.where(late & ~seen))):
+        classifier = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+        model = Pipeline(stages=[VectorAssembler(inputCols=columns, outputCol="features"), classifier]).fit(train)
+        scored.append(model.transform(rows).select(SESSION, "label", "probability"))
+    return scored[0].unionByName(scored[1]).select(
         SESSION,
         F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].cast("double").alias("score"),
