@@ -8,6 +8,8 @@ integer arithmetic. That is exact, time-zone free and code-generated.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,8 +58,8 @@ def utc_timestamp(text: str) -> Column:
         body = body[:-1]
     date_part, _, time_part = body.replace("T", " ").partition(" ")
     h, m, s = (time_part or "00:00:00").split(":")
-    seconds = int(h) * 3600 + int(m) * 60 + int(float(s))
-    return F.timestamp_seconds(F.unix_date(F.lit(date_part).cast("date")).cast("long") * 86_400 + seconds)
+    micros = (int(h) * 3600 + int(m) * 60) * 1_000_000 + int(Decimal(s) * 1_000_000)
+    return F.timestamp_micros(F.unix_date(F.lit(date_part).cast("date")).cast("long") * 86_400_000_000 + micros)
 
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:

@@ -102,12 +102,20 @@ SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM (
 """
 
 
+def _mean(df: DataFrame, column: str) -> Column:
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        return F.avg(column)
+    scale = kind.scale if isinstance(kind, T.DecimalType) else 0
+    return F.try_divide(F.sum(F.col(column).cast(T.DecimalType(38, scale))).cast("double"), F.count(column))
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_EVENT_COLUMNS)) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of numeric
     columns, ids included, over their non-NULL values.
 
-    The mean divides an exact decimal sum by the count, so 19-digit ids do
-    not lose digits in a running floating sum. Quartiles interpolate
+    The mean of integers and decimals divides an exact sum by the count, so
+    19-digit ids do not lose digits in a running floating sum. Quartiles interpolate
     linearly between order statistics (position ``q * (count - 1)``) and are
     exact; they come from ``exact_percentiles``, which never gathers a
     column's distinct values in one task (ids can have billions).
@@ -117,7 +125,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = tuple(NUMERIC_EVENT
         x = F.col(c)
         aggs += [
             F.count(x).alias(f"_c{i}"),
-            F.try_divide(F.sum(x.cast("decimal(38,2)")).cast("double"), F.count(x)).alias(f"_mean{i}"),
+            _mean(df, c).alias(f"_mean{i}"),
             F.stddev_samp(x).cast("double").alias(f"_std{i}"),
             F.min(x).cast("double").alias(f"_min{i}"),
             F.max(x).cast("double").alias(f"_max{i}"),
