@@ -62,4 +62,6 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, seed: int = 0, bucket_b
 
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy("shard", "bucket").agg(F.count("*").alias("n")).withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    return written.join(starts.drop("n"), ["shard", "bucket"]).select(*docs.columns, "shard", (F.col("start") + F.col("place")).alias("slot"))
+    # Once stored, this table has a known size, and Spark needn't move the documents to join it.
+    starts = stored(starts.drop("n").coalesce(1), "bucket-starts")
+    return written.join(starts, ["shard", "bucket"]).select(*docs.columns, "shard", (F.col("start") + F.col("place")).alias("slot"))
