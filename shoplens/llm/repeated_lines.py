@@ -90,11 +90,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c.lower() not in own]
     docs = docs.select(*kept, F.xxhash64("doc_id", "text").alias("row_key"))
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, chunk long, hash long, bytes binary"
-    chunks = stored(docs.select("doc_id", "row_key", "text").mapInArrow(_several_lines, schema), "line-chunks")
+
+    def chunks_of(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "row_key", "text").mapInArrow(_several_lines, schema)
 
     place = F.struct(*KEY)
-    repeated = chunks.select("hash", *KEY).distinct().groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    with_first = chunks.join(repeated, "hash").select("hash", place.alias("at"), "first", "bytes")
+    places = stored(chunks_of(docs).drop("bytes"), "line-chunks")
+    repeated = places.distinct().groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = stored(repeated.select("hash", "first"), "repeated-chunks")
+    # From here on, only documents with a repeated chunk take part, and only their texts move.
+    concerned = docs.join(places.join(repeated, "hash").select("row_key").distinct(), "row_key", "left_semi")
+    with_first = stored(chunks_of(concerned), "repeated-texts").join(repeated, "hash").select("hash", place.alias("at"), "first", "bytes")
     # A chunk and the one it may repeat have to hold the same bytes.
     originals = with_first.where(F.col("at") == F.col("first")).groupBy("hash").agg(F.first("bytes").alias("original"))
     copies = with_first.where(F.col("at") != F.col("first")).join(originals, "hash").where(F.col("bytes") == F.col("original"))
