@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     kept = near_duplicates.near_duplicates(docs).where("kept").select("row_key").distinct()
     # Repeated rows have equal keys, and one of them stays.
     keyed = docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "text_key": F.xxhash64("text")})
-    return keyed.dropDuplicates(["row_key", "text_key"]).join(kept, "row_key", "left_semi").select(*docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key", "text_key"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

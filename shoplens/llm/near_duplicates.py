@@ -188,8 +188,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     keys = stored(_table_keys(nodes), "table-keys")
 
+    # Once stored, the list has a known size: if it is small, no text moves for it.
+    needed = stored(keys.select(F.col("node").alias("doc_id")).distinct(), "nodes-with-company")
     sets = stored(
-        texts.join(keys.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>"),
+        texts.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
     links, groups = None, nodes.select("node", F.col("node").alias("component"))

@@ -98,7 +98,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     places = stored(chunks_of(docs).drop("bytes"), "line-chunks")
     repeated = places.distinct().groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = stored(repeated.select("hash", "first"), "repeated-chunks")
-    # From here on, only documents with a repeated chunk take part, and only their texts move.
+    # From here on, only documents with a repeated chunk take part.
     concerned = docs.join(places.join(repeated, "hash").select("row_key").distinct(), "row_key", "left_semi")
     with_first = stored(chunks_of(concerned), "repeated-texts").join(repeated, "hash").select("hash", place.alias("at"), "first", "bytes")
     # A chunk and the one it may repeat have to hold the same bytes.
