@@ -35,7 +35,7 @@ PRIOR_CHARS = 50
 #: Weight of a bit in the confidence; bits of one text aren't independent.
 TEMPERATURE = 0.1
 #: Distinct words that a task remembers, and that it scores at a time.
-MEMORY, PIECE = 1 << 20, 1 << 15
+MEMORY, PIECE = 1 << 18, 1 << 15
 
 UNKNOWN = "und"
 NON_LETTERS = byte_set((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -182,7 +182,7 @@ def _scored(models) -> Callable[[Column], Column]:
     def scored(texts: pa.Array) -> pa.Array:
         if not scorer:
             scorer.append(_Scorer(models.value))
-        parts = [scorer[0].results(texts[low:high]) for low, high in portions(texts)]
+        parts = [scorer[0].results(texts[low:high]) for low, high in portions(texts, 1 << 20)]
         return pa.concat_arrays(parts) if parts else scorer[0].results(texts)
 
     return scored

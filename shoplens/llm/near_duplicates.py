@@ -72,7 +72,7 @@ def _band_hashes(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high in portions(batch["text"], 1 << 21):
+        for low, high in portions(batch["text"], 1 << 20):
             sets = list(shingle_sets(batch["text"][low:high]))
             full = [i for i, s in enumerate(sets) if len(s)]
             bands = np.zeros((len(sets), 2 * BANDS), np.uint64)
@@ -93,7 +93,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high in portions(batch["text"], 1 << 21):
+        for low, high in portions(batch["text"], 1 << 20):
             sets = [s.view(np.int64) for s in shingle_sets(batch["text"][low:high])]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"][low:high].cast(pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
