@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import stored
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or has a single edge, to a centre."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 AND n > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected links (a, b), where
     component is the least node reachable.
 
-    Alternates two steps until nothing changes: each node hands the least node
-    it knows first to its larger neighbours, then to its smaller ones. The
-    number of rounds grows with the logarithm of the longest path. Minima are
-    summed up before rows move, and joins let Spark split a node with very many
-    neighbours.
+    Alternates two steps until only stars around the least nodes are left: each
+    node hands the least node it knows first to its larger neighbours, then to
+    its smaller ones. The number of rounds grows with the logarithm of the
+    longest path. Minima are summed up before rows move, and joins let Spark
+    split a node with very many neighbours.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(), "edges")
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = edges.select(F.col("v").alias("u"), F.col("u").alias("w")).join(least, "u").select(F.col("w").alias("u"), F.col("m").alias("v"))
@@ -28,9 +33,6 @@ def components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(least, "u").select(F.explode(F.array("v", "u")).alias("u"), F.col("m").alias("v"))
         edges = stored(smaller.where("u > v").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-            )
-        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )

@@ -172,6 +172,13 @@ def _close_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, component) after further links (a, b)."""
+    if links.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (least doc_id of its group), ``kept`` (whether it is that
@@ -194,14 +201,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         texts.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
-    links, groups = None, nodes.select("node", F.col("node").alias("component"))
+    groups = needed.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     for turn in range(len(PIVOT_TURNS)):
-        found = stored(_confirmed(_pivot_pairs(keys, groups, turn), sets), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
+        groups = _merged(groups, stored(_confirmed(_pivot_pairs(keys, groups, turn), sets), "links"))
     apart = _still_mixed(keys, groups).select("node", "component").distinct()
     rest = _close_pairs(apart.join(sets, apart["node"] == sets["doc_id"]).select("node", "component", "shingles"))
-    groups = components(links.unionByName(stored(_confirmed(rest, sets), "links")))
+    groups = _merged(groups, stored(_confirmed(rest, sets), "links"))
 
     least = nodes.join(groups, "node", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component"))
     return rows.join(least, ["set_a", "set_b", "n_shingles"], "left").select(
