@@ -121,3 +121,13 @@ def test_heavy_hitters_meet_their_bounds(ev):
             assert pid not in got
     for pid, a in got.items():
         assert abs(a - counts[pid]) <= 0.001 * total
+
+
+def test_heavy_hitters_among_many_products(spark):
+    """Far more products than the sketch follows, and purchases without a product."""
+    product = F.when(F.col("id") % 50 == 0, F.lit(7)).when(F.col("id") % 50 != 1, F.col("id") + 100)
+    log = spark.range(100_000).select(F.lit("purchase").alias("event_type"), product.alias("product_id"))
+    got = {r.product_id: r.approx_purchases for r in products.approx_top_products(log).collect()}
+    assert set(got) == {7, None}
+    assert all(abs(n - 2000) <= 100 for n in got.values())
+    assert products.approx_top_products(log.limit(0)).collect() == []
