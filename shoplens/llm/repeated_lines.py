@@ -1,15 +1,16 @@
-"""Remove runs of lines that many documents share.
+"""Remove runs of lines that an earlier document, or an earlier place, holds.
 
-The lines of a text are cut into chunks at places that depend on the text alone:
-a chunk ends where the hash of the last ``ROLL`` lines is divisible by
-``DIVISOR``. Lines added before a shared passage therefore don't move the
-boundaries inside it. Of equal chunks with two or more lines, the first in the
-whole corpus stays and the others go, after a comparison of their bytes.
+A run counts if it has two or more lines, or one line of over ``MOST_WORDS``
+words. Runs needn't be searched for as wholes: a run of several lines repeats
+exactly if each two neighbouring lines in it do. So every pair of neighbouring
+lines and every long line is looked up by its SHA-256, and all lines of those that
+stand earlier go. The first place of a line is never in such a pair and stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -17,98 +18,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
-from shoplens.llm.wordhash import BASE, LINE_FEED, column_bytes, mix, portions, span_hashes, word_spans
+from shoplens.llm.wordhash import LINE_FEED, WHITE_SPACE, column_bytes, portions, word_spans
 
-ROLL = 2
-DIVISOR = 3
-LEAST_LINES = 2
-KEY = ("doc_id", "row_key", "chunk")
+MOST_WORDS = 50
+KEY = ("doc_id", "row_key", "line", "lines")
 
 
-def _chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The bytes of the texts, and for each chunk of lines its text's index, its
-    first and last byte (exclusive), its number of lines and its hash. Empty
-    lines belong to no chunk."""
+def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """For each long line and each pair of neighbouring lines: its text's index, the
+    number of its first line in the text, its number of lines and its digest.
+    Empty lines don't count as lines."""
     data, bounds = column_bytes(texts)
     begin, end = word_spans(data, bounds, LINE_FEED)
-    lines = span_hashes(data, begin, end, fold_case=False)
+    raw = data.tobytes()
+    digests = [sha256(raw[i:j]).digest() for i, j in zip(begin.tolist(), end.tolist(), strict=True)]
     text = np.searchsorted(bounds, begin, "right") - 1
-    rolled = lines.copy()
-    for back in range(1, ROLL):
-        rolled[back:] += np.where(text[back:] == text[:-back], lines[:-back], np.uint64(0)) * np.uint64(pow(BASE, back, 1 << 64))
-    last = mix(rolled) % np.uint64(DIVISOR) == 0
-    last[np.flatnonzero(np.diff(text))] = True
-    last[-1:] = True
-    stops = np.flatnonzero(last)
-    starts = np.concatenate([[0], stops[:-1] + 1])[: len(stops)]
-    hashes = span_hashes(data, begin[starts], end[stops], fold_case=False)
-    return data, text[starts], begin[starts], end[stops], stops - starts + 1, hashes
-
-
-def _several_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    line = np.arange(len(begin)) - np.searchsorted(begin, bounds)[text]
+    words, _ = word_spans(data, bounds, WHITE_SPACE)
+    long = np.flatnonzero(np.searchsorted(words, end) - np.searchsorted(words, begin) > MOST_WORDS)
+    pairs = np.flatnonzero(text[1:] == text[:-1])
+    at = np.concatenate([long, pairs])
+    found = [digests[i] for i in long] + [sha256(digests[i] + digests[i + 1]).digest() for i in pairs]
+    return text[at], line[at], np.repeat([1, 2], [len(long), len(pairs)]), found
+
+
+def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in portions(batch["text"]):
             rows = batch.slice(low, high - low)
-            data, text, begin, end, lines, hashes = _chunks(rows["text"])
-            several = np.flatnonzero(lines >= LEAST_LINES)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows["doc_id"].take(pa.array(text[several])),
-                    rows["row_key"].take(pa.array(text[several])),
-                    pa.array(begin[several] - column_bytes(rows["text"])[1][text[several]]),
-                    pa.array(hashes[several].view(np.int64)),
-                    pa.array([data[begin[i] : end[i]].tobytes() for i in several], pa.binary()),
-                ],
-                [*KEY, "hash", "bytes"],
-            )
+            text, line, lines, digests = _passages(rows["text"])
+            owner = pa.array(text)
+            columns = [rows["doc_id"].take(owner), rows["row_key"].take(owner), pa.array(line), pa.array(lines), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*KEY, "digest"])
 
 
 def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """The texts without the chunks that start at the given bytes. The line feeds
-    after a chunk go with it."""
+    """The texts without the lines of the given numbers. The line feeds after a
+    line go with it."""
     out = []
-    for text, places in zip(texts, removed, strict=True):
-        if not places.is_valid:
+    for text, lines in zip(texts, removed, strict=True):
+        if not lines.is_valid:
             out.append(text.as_py())
             continue
-        data, _, begin, _, _, _ = _chunks(pa.array([text.as_py()]))
-        edges, drop = np.concatenate([begin, [len(data)]]), np.isin(begin, places.values.to_numpy())
-        kept = [data[: edges[0]], *(data[edges[i] : edges[i + 1]] for i in np.flatnonzero(~drop))]
-        out.append(np.concatenate(kept).tobytes().decode())
+        data, bounds = column_bytes(pa.array([text.as_py()]))
+        begin, _ = word_spans(data, bounds, LINE_FEED)
+        stays = np.ones(len(begin) + 1, bool)  # the first part is what precedes all lines
+        stays[lines.values.to_numpy() + 1] = False
+        sizes = np.diff(np.concatenate([[0], begin, [len(data)]]))
+        out.append(data[np.repeat(stays, sizes)].tobytes().decode())
     return pa.array(out, pa.string())
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents with shorter ``text``, and ``chunks_removed``.
+    """The documents with shorter ``text``, and ``chunks_removed``, the number of
+    runs of lines that are gone.
 
     Reads ``doc_id`` and ``text``; other columns stay, those named like a new one
-    are replaced. The first chunk is that of the least doc_id (null before all),
-    so a document can lose all its lines to an earlier one. Rows with equal
-    doc_id and text are one document and are cut alike. Null texts stay null.
+    are replaced. The first place is in the document of the least doc_id (null
+    before all), so a document can lose all its lines to an earlier one. Rows with
+    equal doc_id and text are one document and are cut alike. Null texts stay null.
     """
-    own = ("row_key", "places", "chunks_removed")
+    own = ("row_key", "removed", "chunks_removed")
     kept = [c for c in docs.columns if c.lower() not in own]
     docs = docs.select(*kept, F.xxhash64("doc_id", "text").alias("row_key"))
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, chunk long, hash long, bytes binary"
-
-    def chunks_of(rows: DataFrame) -> DataFrame:
-        return rows.select("doc_id", "row_key", "text").mapInArrow(_several_lines, schema)
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long, line long, lines long, digest binary"
+    passages = stored(docs.select("doc_id", "row_key", "text").mapInArrow(_located, schema), "line-passages")
 
     place = F.struct(*KEY)
-    places = stored(chunks_of(docs).drop("bytes"), "line-chunks")
-    repeated = places.distinct().groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = stored(repeated.select("hash", "first"), "repeated-chunks")
-    # From here on, only documents with a repeated chunk take part.
-    concerned = docs.join(places.join(repeated, "hash").select("row_key").distinct(), "row_key", "left_semi")
-    with_first = stored(chunks_of(concerned), "repeated-texts").join(repeated, "hash").select("hash", place.alias("at"), "first", "bytes")
-    # A chunk and the one it may repeat have to hold the same bytes.
-    originals = with_first.where(F.col("at") == F.col("first")).groupBy("hash").agg(F.first("bytes").alias("original"))
-    copies = with_first.where(F.col("at") != F.col("first")).join(originals, "hash").where(F.col("bytes") == F.col("original"))
-    removed = copies.groupBy(F.col("at.doc_id").alias("id"), F.col("at.row_key").alias("key")).agg(F.collect_set("at.chunk").alias("places"))
+    places = passages.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = stored(places.where("first != last").select("digest", "first"), "repeated-passages")
+    copies = passages.join(repeated, "digest").where(place != F.col("first"))
+    line = F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)).alias("line")
+    removed = copies.select(F.col("doc_id").alias("id"), F.col("row_key").alias("key"), line).groupBy("id", "key").agg(F.collect_set("line").alias("removed"))
 
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("key"))
     joined = docs.join(removed, same, "left")
+    runs = F.size(F.array_except("removed", F.transform("removed", lambda n: n + 1)))
     return joined.select(
-        *[F.arrow_udf(_cut, "string")("text", "places").alias("text") if c.lower() == "text" else c for c in kept],
-        F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("chunks_removed"),
+        *[F.arrow_udf(_cut, "string")("text", "removed").alias("text") if c.lower() == "text" else c for c in kept],
+        F.when(F.col("removed").isNull(), 0).otherwise(runs).cast("long").alias("chunks_removed"),
     )
