@@ -24,10 +24,12 @@ from shoplens.llm.wordhash import BASE, byte_set, column_bytes, mix, portions, s
 
 ORDER = 5
 #: Text that the models of a language are fitted to, in bytes. A larger corpus is
-#: sampled down to it, by whole documents.
+#: sampled down to it.
 TRAINING_BYTES = 3 << 20
-#: One sampled document in so many calibrates the rejection instead.
-CALIBRATION_PART = 4
+#: A sample has about so many texts at least, or all that the language has.
+LEAST_TEXTS = 64
+#: This share of the sampled texts calibrates the rejection instead.
+CALIBRATION_SHARE = 0.25
 #: Share of calibration texts beyond the limit, and bits per character added to it.
 REJECTED_SHARE, MARGIN = 0.001, 0.75
 #: Short texts deviate by chance: so many characters count as average.
@@ -191,31 +193,46 @@ def _scored(models) -> Callable[[Column], Column]:
 def fit_language_models(labelled: DataFrame, *, training_bytes: int = TRAINING_BYTES, seed: int = 0) -> LanguageModels:
     """Fit a model for each ``lang`` of the rows (``text``, ``lang``).
 
-    Rows without text, letters or language teach nothing. At most about
-    ``training_bytes`` of whole documents are used of each language, drawn by a
-    hash of their text, so the models have a bounded size.
+    Rows without text, letters or language teach nothing, and copies of a text no
+    more than one. About ``training_bytes`` are used of each language, so the
+    models have a bounded size. Texts are drawn by their hash; if a language has
+    too much text, only the start of its very long ones counts, so that they
+    leave room for others. A language with any text always gets a model.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()}
-    if not sizes:
+    labelled = labelled.withColumn("hash", F.xxhash64(F.lit(seed), "text"))
+    place = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    start = max(1, training_bytes // LEAST_TEXTS)
+    distinct = labelled.groupBy("lang", "hash").agg(F.max(F.octet_length("text")).cast("long").alias("size"))
+    sizes = distinct.groupBy("lang").agg(
+        F.count("*").alias("texts"),
+        F.sum("size").alias("whole"),
+        F.sum(F.least("size", F.lit(start))).alias("starts"),
+        F.percentile_approx(place, CALIBRATION_SHARE).alias("low"),
+    )
+    draws = {}
+    for lang, texts, whole, starts, low in sizes.collect():
+        share = training_bytes / starts
+        if share < 1:
+            draws[lang] = [share, share * CALIBRATION_SHARE, float(start)]
+        else:  # all texts; a single one is for fitting
+            draws[lang] = [1.0, low if texts > 1 else -1.0, float(whole if whole <= training_bytes else max(start, training_bytes // texts))]
+    if not draws:
         raise ValueError("no text with a language to learn from")
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / (1 << 30)
-    shares = F.create_map(*[F.lit(x) for lang, size in sizes.items() for x in (lang, min(1.0, training_bytes / size))])
-    sample = labelled.where(drawn < shares[F.col("lang")]).withColumn("part", F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.lit(CALIBRATION_PART)))
+    draw = F.create_map(*[F.lit(x) for item in draws.items() for x in item])[F.col("lang")]
+    words_only = F.regexp_replace("text", NON_LETTERS_PATTERN, " ")
+    sample = labelled.where(place < draw[0]).select("lang", F.left(words_only, draw[2].cast("int")).alias("text"), (place <= draw[1]).alias("held_back")).distinct()
 
     word = F.explode(F.split(F.lower("text"), NON_LETTERS_PATTERN)).alias("word")
-    counted = sample.where("part > 0").select("lang", word).where("word != ''").groupBy("lang", "word").count().toArrow()
+    counted = sample.where("NOT held_back").select("lang", word).where("word != ''").groupBy("lang", "word").count().toArrow()
     words = {}
-    for lang in sorted(sizes):
+    for lang in sorted(draws):
         rows = counted.filter(pa.compute.equal(counted["lang"], lang)).sort_by("word")
-        if len(rows):
-            words[lang] = rows["word"].to_pylist(), rows["count"].to_numpy()
-    if not words:  # a few texts, all held back for calibration
-        return fit_language_models(labelled, training_bytes=training_bytes, seed=seed + 1)
+        words[lang] = rows["word"].to_pylist(), rows["count"].to_numpy()
     models = LanguageModels(list(words), words)
 
     scored = _scored(labelled.sparkSession.sparkContext.broadcast(models))
-    trial = sample.where("part = 0").select("lang", scored("text").alias("s")).where("lang = s.lang_pred").select("s.*").toArrow()
+    trial = sample.where("held_back").select("lang", scored("text").alias("s")).where("lang = s.lang_pred").select("s.*").toArrow()
     for i, lang in enumerate(models.languages):
         rows = trial.filter(pa.compute.equal(trial["lang_pred"], lang))
         if len(rows):
