@@ -102,7 +102,7 @@ class LanguageModels:
         fits = [_fitted(*words[lang]) for lang in languages]
         self.unseen = np.array([f[0] for f in fits])
         self.tables = []
-        for n in range(ORDER):
+        for n in range(ORDER if languages else 0):
             grams = [f[1][n] for f in fits]
             contexts = [f[1][n + 1] for f in fits] if n + 1 < ORDER else []
             keys = np.unique(np.concatenate([g[0] for g in grams] + [c[2] for c in contexts]))
@@ -197,7 +197,8 @@ def fit_language_models(labelled: DataFrame, *, training_bytes: int = TRAINING_B
     more than one. About ``training_bytes`` are used of each language, so the
     models have a bounded size. Texts are drawn by their hash; if a language has
     too much text, only the start of its very long ones counts, so that they
-    leave room for others. A language with any text always gets a model.
+    leave room for others. A language with any text always gets a model; if there
+    is no such text at all, the models have no languages.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     labelled = labelled.withColumn("hash", F.xxhash64(F.lit(seed), "text"))
@@ -218,7 +219,7 @@ def fit_language_models(labelled: DataFrame, *, training_bytes: int = TRAINING_B
         else:  # all texts; a single one is for fitting
             draws[lang] = [1.0, low if texts > 1 else -1.0, float(whole if whole <= training_bytes else max(start, training_bytes // texts))]
     if not draws:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModels([], {})
     draw = F.create_map(*[F.lit(x) for item in draws.items() for x in item])[F.col("lang")]
     words_only = F.regexp_replace("text", NON_LETTERS_PATTERN, " ")
     sample = labelled.where(place < draw[0]).select("lang", F.left(words_only, draw[2].cast("int")).alias("text"), (place <= draw[1]).alias("held_back")).distinct()
@@ -247,12 +248,17 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     character) and ``rejected`` to the documents, from ``text`` alone.
 
     Texts without letters, nulls included, get the language ``und`` and score 0,
-    and are rejected. Columns of these names are replaced; the others stay.
+    and are rejected. Models without languages give every text ``und`` and score
+    0, but have no limit to reject a text with letters by. Columns of these names
+    are replaced; the others stay.
     """
-    scored = _scored(docs.sparkSession.sparkContext.broadcast(models))
     added = ("lang_pred", "score", "bits", "rejected")
     kept = [c for c in docs.columns if c.lower() not in (*added, "scored")]
     blank = ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not models.languages:
+        nothing = [F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits")]
+        return docs.select(*kept, *nothing, blank.alias("rejected"))
+    scored = _scored(docs.sparkSession.sparkContext.broadcast(models))
     return docs.select(*kept, scored("text").alias("scored"), blank.alias("bits")).select(
         *kept,
         F.when(F.col("bits"), UNKNOWN).otherwise(F.col("scored.lang_pred")).alias("lang_pred"),
