@@ -21,9 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REACH = 200
-IDENTIFIER, SECRET, ADDRESS, ALONE = "identifier", "secret", "address", "alone"
+IDENTIFIER, SECRET, ADDRESS = "identifier", "secret", "address"
 COMPLEMENTS = {IDENTIFIER: (SECRET,), SECRET: (IDENTIFIER, ADDRESS), ADDRESS: (SECRET,)}
 FAR = -(1 << 40)
+#: 32 to 128 characters of Base64 with a digit and letters of both cases. After a
+#: dot or two slashes it is more likely the rest of an address, unless it has the 40
+#: characters of a common kind of key.
+RANDOM = (
+    r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,127}[0-9])(?=[a-z0-9+/]{0,127}[A-Z])(?=[A-Z0-9+/]{0,127}[a-z])"
+    r"(?:[A-Za-z0-9+/]{40}|(?<!\.)(?!//)[A-Za-z0-9+/]{32,128}={0,2})(?![A-Za-z0-9+/])"
+)
 
 
 class Kind(NamedTuple):
@@ -38,10 +45,10 @@ class Kind(NamedTuple):
 KINDS = (
     Kind("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", SECRET, value_length=6),
     Kind("access", "AKIA[A-Z0-9]{16,}", IDENTIFIER),
-    Kind("hex", "[0-9a-f]{24,}", ALONE),
+    Kind("hex", "[0-9a-f]{24,}", SECRET),
     Kind("account", r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", IDENTIFIER, weak=True),
     Kind("endpoint", r"""(?i:https?|ftp|s3|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,}""", ADDRESS, weak=True),
-    Kind("key", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", SECRET, weak=True),
+    Kind("key", RANDOM, SECRET, weak=True),
 )
 SPAN = "struct<start:long,rank:int,end:long>"
 
