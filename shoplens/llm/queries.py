@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontamination, language_models, mixing, near_duplicates, quality, repeated_lines, secrets, sharding
+from shoplens.llm import chat, decontamination, language_models, lexical_search, mixing, near_duplicates, quality, repeated_lines, secrets, sharding
 from shoplens.sources.tables import read_table
 
 SHARDS = 8
@@ -115,3 +115,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(F.concat_ws(",", "items")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are lexically nearest to every benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
