@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontamination, language_models, lexical_search, mixing, near_duplicates, quality, repeated_lines, secrets, sharding
+from shoplens.llm import chat, context_trees, decontamination, language_models, lexical_search, mixing, near_duplicates, quality, repeated_lines, secrets, sharding
 from shoplens.sources.tables import read_table
 
 SHARDS = 8
@@ -120,3 +120,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that are lexically nearest to every benchmark item."""
     return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely language models find every document. A fifth of the documents,
+    picked by their id, is held out: the models learn from the others."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    learned = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) != 1, F.lit(True))
+    scored = context_trees.score_texts(docs.withColumn("learned", learned))
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
