@@ -7,10 +7,11 @@ next bit by Krichevsky and Trofimov's rule. Nobody has to choose how long a
 context to trust: every context mixes its own estimate with those of the longer
 ones, by how well either would have coded the bits counted so far.
 
-The trees grow with the texts, so no task holds them. Texts are dealt into
-blocks. Each block asks for the runs of bytes that occur in it, and gets an
-answer for each: the probability of its last byte after the others. Counts,
-weights and probabilities are computed by joins and aggregates over runs.
+The trees grow with the texts, so no task holds them. They are computed by joins
+and aggregates over the distinct runs of a context and a byte, which gives the
+probability of every run. The most frequent runs, up to a fixed number, are sent
+to all tasks and cover most of the texts. The other runs of each text are looked
+up by a join.
 
 Beside this score stands a plain one that only knows how frequent each word is.
 """
@@ -18,7 +19,7 @@ Beside this score stands a plain one that only knows how frequent each word is.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,15 @@ from shoplens.llm.storage import stored
 from shoplens.llm.wordhash import column_bytes, portions, word_hashes
 
 DEPTH = 5
-BLOCK_BYTES = 32 << 20
+#: How many words and runs are sent to all tasks, and how many a task counts at once.
+FREQUENT = 1 << 21
+COUNTED = 1 << 22
 #: Stands before and after every text; no UTF-8 text holds it.
 EDGE = 0xFF
 #: Keys of words have the highest bit set, those of runs of bytes don't.
 WORD = np.uint64(1 << 63)
-END_OF_WORDS = np.uint64((1 << 64) - 1)
+END_OF_WORDS = np.uint64((1 << 64) - 2)
+END_OF_TABLE = np.uint64((1 << 64) - 1)
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,46 +72,64 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key, np.add.reduceat(count[order], first)
 
 
-def _asked(block: pa.Table) -> pa.Table:
-    """The block's distinct words and runs, with their numbers in learned texts."""
-    keys, counts = [], []
-    for low, high in portions(block["text"].combine_chunks()):
-        part = block.slice(low, high - low)
-        texts, learned = part["text"].combine_chunks(), part["learned"].to_numpy()
-        for found, first in (_runs(texts), _words(texts)):
-            known = np.repeat(learned, np.diff(np.append(first, len(found))))
-            key, n = np.unique(found[known], return_counts=True)
-            other = np.unique(found[~known])
-            keys += [key, other]
-            counts += [n, np.zeros(len(other), np.int64)]
-    key, count = _summed(keys, counts)
-    return pa.table({"block": pa.repeat(block["block"][0], len(key)), "key": key.view(np.int64), "n": count})
-
-
-def _scored(block: pa.Table, answers: pa.Table) -> pa.Table:
-    order = np.argsort(answers["key"].to_numpy().view(np.uint64))
-    keys = answers["key"].to_numpy().view(np.uint64)[order]
-    values = answers["value"].to_numpy()[order]
-
-    def answered(found: np.ndarray) -> np.ndarray:
-        return values[np.searchsorted(keys, found)]
-
-    parts = []
-    for low, high in portions(block["text"].combine_chunks()) if len(block) else ():
-        part = block.slice(low, high - low)
-        texts = part["text"].combine_chunks()
-        (runs, first_run), (words, first) = _runs(texts), _words(texts)
-        times = answered(words)
-        part = part.drop_columns(["block", "text", "learned"])
-        for name, column in {
-            "n_tokens": np.diff(np.append(first, len(words))),
-            "n_known": np.add.reduceat((times > 0).astype(np.int64), first),
-            "frequency": np.add.reduceat(np.log10(times + 0.5), first),
-            "score": np.add.reduceat(answered(runs), first_run),
-        }.items():
-            part = part.append_column(name, pa.array(column))
-        parts.append(part)
-    return pa.concat_tables(parts)
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and runs with their numbers in learned texts."""
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "n": count})
+
+    key, count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in batches:
+        learned = batch["learned"].to_numpy(zero_copy_only=False)
+        for low, high in portions(batch["text"]):
+            keys, counts = [key], [count]
+            for found, first in (_runs(batch["text"][low:high]), _words(batch["text"][low:high])):
+                known = np.repeat(learned[low:high], np.diff(np.append(first, len(found))))
+                new, n = np.unique(found[known], return_counts=True)
+                other = np.unique(found[~known])
+                keys += [new, other]
+                counts += [n, np.zeros(len(other), np.int64)]
+            key, count = _summed(keys, counts)
+            if len(key) > COUNTED:
+                yield counted()
+                key, count = key[:0], count[:0]
+    yield counted()
+
+
+def _score(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums over the frequent words and runs of every text, and a list of the others."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values = frequent.value
+
+        def answered(found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            at = np.searchsorted(keys, found)
+            known = keys[at] == found
+            others = np.flatnonzero(~known)
+            return np.add.reduceat(np.where(known, values[at], 0.0), first), np.add.reduceat(known.astype(np.int64), first), others
+
+        for batch in batches:
+            for low, high in portions(batch["text"]):
+                texts = batch["text"][low:high]
+                (runs, first_run), (words, first_word) = _runs(texts), _words(texts)
+                total, _, other_runs = answered(runs, first_run)
+                frequency, n_known, other_words = answered(words, first_word)
+                text = np.concatenate([np.searchsorted(first_run, other_runs, "right"), np.searchsorted(first_word, other_words, "right")])
+                others, order = np.concatenate([runs[other_runs], words[other_words]]), np.argsort(text, kind="stable")
+                lists = pa.ListArray.from_arrays(np.searchsorted(text[order], np.arange(1, high - low + 2)).astype(np.int32), others[order].view(np.int64))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch["doc_id"][low:high],
+                        "learned": batch["learned"][low:high],
+                        "n_tokens": np.diff(np.append(first_word, len(words))),
+                        "n_known": n_known,
+                        "frequency": frequency,
+                        "score": total,
+                        "others": lists,
+                    }
+                )
+
+    return score
 
 
 def _log_gamma(x: Column) -> Column:
@@ -137,7 +159,7 @@ def _shorter(node: Column, depth: int) -> Column:
 
 
 def run_probabilities(runs: DataFrame) -> DataFrame:
-    """(run, value): log10 of the probability of each run's last byte after the
+    """(run, n, value): log10 of the probability of each run's last byte after the
     others. ``runs`` has distinct runs of ``DEPTH`` + 1 bytes with the number ``n``
     of times they were learned; a context that never was has the estimate of the
     next shorter one."""
@@ -166,10 +188,27 @@ def run_probabilities(runs: DataFrame) -> DataFrame:
         mixed = levels[depth].withColumn("shorter", _shorter(F.col("node"), depth - 1)).join(shorter, "shorter").select("node", "stop", known.alias("estimate"), "sum", "rest")
     one = mixed.select("node", (F.col("sum") + F.col("rest") * F.col("estimate")).alias("one"))
     log = F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))
-    return bits.join(one, "node").groupBy("run").agg(F.sum(log).alias("value"))
-
-
-def score_texts(docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    return bits.join(one, "node").groupBy("run", "n").agg(F.sum(log).alias("value"))
+
+
+def _most_frequent(values: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of at most ``limit`` learned keys, the most frequent ones: as
+    many steps of a logarithmic scale as fit."""
+    step = F.floor(4 * F.log2(F.when(F.col("n") > 0, F.col("n"))))
+    least, total = 1 << 10, 0
+    for level, n in sorted(values.groupBy(step.alias("step")).count().where("step IS NOT NULL").collect(), reverse=True):
+        total += n
+        if total > limit:
+            break
+        least = level
+    rows = values.where(step >= least).select("key", "value").toArrow()
+    keys = rows["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    # A last entry that no key equals keeps every search within the table.
+    return np.append(keys[order], END_OF_TABLE), np.append(rows["value"].to_numpy()[order], 0.0)
+
+
+def score_texts(docs: DataFrame, *, frequent: int = FREQUENT) -> DataFrame:
     """One row per document: ``doc_id``, ``learned``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` and ``score``.
 
@@ -182,21 +221,34 @@ def score_texts(docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame
     A-Z folded, and an end. ``base_score`` is the sum of log10 of their smoothed
     frequencies in the ``train_tokens`` learned; ``n_known`` of them were learned.
     Repeated rows each count. An empty table gives an empty result; if no text is
-    learned, all bits are equally likely.
+    learned, all bits are equally likely. ``frequent`` has no influence on results,
+    only on how much is sent to all tasks and how much is looked up by a join.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learned", F.lit(False)).alias("learned"))
-    blocks = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) + 1
-    dealt = docs.withColumns({"block": F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)), "was_learned": F.col("learned")})
-    asked = stored(dealt.groupBy("block").applyInArrow(_asked, "block long, key long, n long"), "asked-keys")
-
-    counts = asked.groupBy("key").agg(F.sum("n").alias("n"))
-    words = counts.where("key < 0")
+    docs = docs.select("doc_id", "text", F.coalesce("learned", F.lit(False)).alias("learned"))
+    counts = stored(docs.select("text", "learned").mapInArrow(_tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "key-counts")
+    words, runs = counts.where("key < 0"), counts.where("key >= 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    values = words.select("key", F.col("n").cast("double").alias("value")).unionByName(
-        run_probabilities(counts.where("key >= 0").withColumnRenamed("key", "run")).withColumnRenamed("run", "key")
+    known = run_probabilities(runs.withColumnRenamed("key", "run")).select(F.col("run").alias("key"), "n", "value")
+    values = stored(words.select("key", "n", F.log10(F.col("n") + 0.5).alias("value")).unionByName(known), "key-values")
+
+    table = docs.sparkSession.sparkContext.broadcast(_most_frequent(values, frequent))
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, learned boolean, n_tokens long, n_known long, frequency double, score double, others array<long>"
+    parts = stored(docs.mapInArrow(_score(table), schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    is_word = F.col("key") < 0
+    others = parts.select(F.col("row").alias("owner"), F.explode("others").alias("key")).join(values, "key").groupBy("owner")
+    others = others.agg(
+        F.count_if(is_word & (F.col("n") > 0)).alias("more_known"),
+        F.coalesce(F.sum(F.when(is_word, F.col("value"))), F.lit(0.0)).alias("more_frequency"),
+        F.coalesce(F.sum(F.when(~is_word, F.col("value"))), F.lit(0.0)).alias("more_score"),
+    )
+    whole = parts.drop("others").join(others, F.col("row") == F.col("owner"), "left").fillna(0, ["more_known", "more_frequency", "more_score"])
+    base = F.col("frequency") + F.col("more_frequency") - F.col("n_tokens") * math.log10(tokens + 0.5 * (distinct + 1))
+    return whole.select(
+        "doc_id",
+        "learned",
+        "n_tokens",
+        (F.col("n_known") + F.col("more_known")).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        (F.col("score") + F.col("more_score")).alias("score"),
     )
-    answers = asked.select("block", "key").join(values, "key")
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, was_learned boolean, n_tokens long, n_known long, frequency double, score double"
-    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scored, schema)
-    base = F.col("frequency") - F.col("n_tokens") * math.log10(tokens + 0.5 * (distinct + 1))
-    return scored.select("doc_id", F.col("was_learned").alias("learned"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

@@ -73,11 +73,11 @@ LEARNED = ["The cat sat on the mat. The cat ran.", "a cat, a CAT, a hat", "été
 HELD_OUT = ["The cat sat", "zebra Ω", "", None, " \n ", "the cat sat on the mat. the cat ran.", "x" * 50]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 25, 100])
-def test_agrees_with_direct_computation(spark, block_bytes):
+@pytest.mark.parametrize("frequent", [1 << 20, 40, 0])
+def test_agrees_with_direct_computation(spark, frequent):
     rows = [(i, t, True, 1) for i, t in enumerate(LEARNED)] + [(100 + i, t, False, 1) for i, t in enumerate(HELD_OUT)] + [(None, "The cat", None, 1)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean, block int")
-    found = {r["doc_id"]: r for r in score_texts(docs, block_bytes=block_bytes).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean, n int")
+    found = {r["doc_id"]: r for r in score_texts(docs, frequent=frequent).collect()}
     assert len(found) == len(rows)
     trees = Trees(LEARNED)
     for doc, text, learned, _ in rows:
