@@ -99,8 +99,10 @@ def _near(words: DataFrame, block_words: int) -> DataFrame:
     halves = sized.withColumn("at_start", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
         "part", F.xxhash64("size", "at_start", F.when(F.col("at_start"), F.left("word", "half")).otherwise(F.right("word", "half")))
     )
-    blocks = sized.groupBy("size").agg((F.count("*") * 2 / block_words).cast("long").alias("blocks"))
-    dealt = halves.join(blocks, "size").withColumn("block", F.pmod("part", F.col("blocks") + 1))
+    # Only lengths of many words need more than one block. Those are few: they can't
+    # be more than the square root of all letters, and are sent to every task.
+    blocks = sized.groupBy("size").agg((F.count("*") * 2 / block_words).cast("long").alias("blocks")).where("blocks > 0")
+    dealt = halves.join(F.broadcast(blocks), "size", "left").withColumn("block", F.pmod("part", F.coalesce("blocks", F.lit(0)) + 1))
     # Blocks with a very common half are split: a word is indexed in one piece and looks into all.
     pieces = dealt.groupBy("size", "block").agg((F.count("*") / (2 * block_words)).cast("long").alias("last"))
     split = dealt.join(pieces, ["size", "block"]).withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
