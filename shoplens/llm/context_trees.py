@@ -23,11 +23,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
-from shoplens.llm.wordhash import column_bytes, portions, word_hashes
+from shoplens.llm.wordhash import BASE, MASK, column_bytes, portions, word_hashes
 
 DEPTH = 5
 #: How many words and runs are sent to all tasks, and how many a task counts at once.
@@ -37,8 +37,7 @@ COUNTED = 1 << 22
 EDGE = 0xFF
 #: Keys of words have the highest bit set, those of runs of bytes don't.
 WORD = np.uint64(1 << 63)
-END_OF_WORDS = np.uint64((1 << 64) - 2)
-END_OF_TABLE = np.uint64((1 << 64) - 1)
+END_OF_WORDS = np.uint64(MASK)
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,17 +95,40 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+class Table:
+    """Values by key. Keys are kept in the order of a hash, so that its first bits
+    tell nearly where a key stands."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        hashes = keys * np.uint64(BASE)  # odd: no two keys share a hash
+        order = np.argsort(hashes)
+        # No key has the last hash, so that every search ends within the table.
+        self.hashes = np.append(hashes[order], np.uint64(MASK))
+        self.values = np.append(values[order], 0.0)
+        self.shift = np.uint64(64 - max(4, len(keys).bit_length()))
+        self.starts = np.searchsorted(self.hashes, np.arange(1 << 64 - int(self.shift), dtype=np.uint64) << self.shift)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's value, 0 if it has none, and whether it has one."""
+        hashes = keys * np.uint64(BASE)
+        at = self.starts[hashes >> self.shift]
+        behind = np.flatnonzero(self.hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashes[behind]]
+        known = self.hashes[at] == hashes
+        return np.where(known, self.values[at], 0.0), known
+
+
 def _score(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Sums over the frequent words and runs of every text, and a list of the others."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = frequent.value
+        table = Table(*frequent.value)
 
         def answered(found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            at = np.searchsorted(keys, found)
-            known = keys[at] == found
-            others = np.flatnonzero(~known)
-            return np.add.reduceat(np.where(known, values[at], 0.0), first), np.add.reduceat(known.astype(np.int64), first), others
+            values, known = table.find(found)
+            return np.add.reduceat(values, first), np.add.reduceat(known.astype(np.int64), first), np.flatnonzero(~known)
 
         for batch in batches:
             for low, high in portions(batch["text"]):
@@ -142,53 +164,71 @@ def _log_gamma(x: Column) -> Column:
     return (y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2 + series - F.log(product)
 
 
-def _weighted(nodes: DataFrame, is_leaf: bool) -> DataFrame:
-    """Contexts (node, zeros, ones, below) with ``coded``, the log-probability of
-    their bits in the mixture, and ``stop``, the weight of their own estimate."""
-    own = _log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5) - _log_gamma(F.col("zeros") + F.col("ones") + 1.0) - math.log(math.pi)
-    nodes = nodes.withColumn("own", own)
-    if is_leaf:
-        return nodes.select("node", "zeros", "ones", F.col("own").alias("coded"), F.lit(1.0).alias("stop"))
+def _own() -> Column:
+    """log-probability of a context's bits by its own estimate."""
+    zeros, ones = F.col("zeros"), F.col("ones")
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+
+
+def _weighted(longer: DataFrame) -> DataFrame:
+    """Nodes (node, zeros, ones) from the next longer ones, with ``coded``, the
+    log-probability of their bits in the mixture, and ``stop``, the weight of their
+    own estimate in it."""
+    nodes = longer.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("below")).withColumn("own", _own())
     mixed = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below")))) - math.log(2)
     return nodes.withColumn("coded", mixed).select("node", "zeros", "ones", "coded", F.exp(F.col("own") - math.log(2) - F.col("coded")).alias("stop"))
 
 
-def _shorter(node: Column, depth: int) -> Column:
-    """A context's node without the bytes that lie more than ``depth`` back."""
-    return node.bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+def _shorter(depth: int) -> Column:
+    """A node without the bytes that lie more than ``depth`` back."""
+    return F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+
+
+def _handed_down() -> list[Column]:
+    """What a node's longer contexts get: its estimate, the weighted sum of the
+    estimates up to it, and the weight that is left."""
+    passed = F.col("sum") + F.col("rest") * F.col("stop") * F.col("estimate")
+    return [F.col("estimate").alias("inherited"), passed.alias("sum"), (F.col("rest") * (1 - F.col("stop"))).alias("rest")]
 
 
 def run_probabilities(runs: DataFrame) -> DataFrame:
     """(run, n, value): log10 of the probability of each run's last byte after the
     others. ``runs`` has distinct runs of ``DEPTH`` + 1 bytes with the number ``n``
     of times they were learned; a context that never was has the estimate of the
-    next shorter one."""
-    place = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place")
-    byte = F.col("run").bitwiseAND(F.lit(255))
-    # A node is the context with the bits known so far, after a leading 1, as last byte.
-    begun = F.expr("shiftright((run & 255) | 256, 8 - place)")
-    bits = runs.select("run", "n", place).select("run", "n", (F.col("run") - byte + begun).alias("node"), F.expr("shiftright(run & 255, 7 - place) & 1").alias("bit"))
-    sums = [F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones")]
-    levels = [stored(_weighted(bits.groupBy("node").agg(*sums), True), "contexts")]
-    for depth in reversed(range(DEPTH)):
-        longer = levels[0].groupBy(_shorter(F.col("node"), depth).alias("node"))
-        shorter = longer.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("below"))
-        levels.insert(0, stored(_weighted(shorter, False), "contexts"))
+    next shorter one.
 
+    A node is a context with the bits known so far, after a leading 1, as last
+    byte. The longest contexts make up most nodes. They are never moved or stored:
+    runs are dealt by the bytes that all their nodes and the next shorter ones
+    share, and become bits where they are needed.
+    """
+    zeros, ones = F.col("n") * (1 - F.col("bit")), F.col("n") * F.col("bit")
     estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+    runs = runs.select("run", "n", F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * (DEPTH - 1)) - 1)).alias("shared"))
+
+    def bits(table: DataFrame) -> DataFrame:
+        places = table.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        begun = F.expr("shiftright((run & 255) | 256, 8 - place)").alias("begun")
+        return places.select("*", F.shiftright("run", 8).alias("context"), begun, F.expr("shiftright(run & 255, 7 - place) & 1").alias("bit"))
+
+    longest = bits(runs.repartition("shared")).groupBy("shared", "context", "begun").agg(F.sum(zeros).alias("zeros"), F.sum(ones).alias("ones"))
+    levels = [stored(_weighted(longest.withColumn("coded", _own()).groupBy("shared", "begun", (F.shiftleft("shared", 8) + F.col("begun")).alias("node"))), "contexts")]
+    for depth in reversed(range(DEPTH - 1)):
+        levels.insert(0, stored(_weighted(levels[0].groupBy(_shorter(depth).alias("node"))), "contexts"))
+
     mixed = levels[0].select("node", "stop", estimate.alias("estimate"), F.lit(0.0).alias("sum"), F.lit(1.0).alias("rest"))
-    for depth in range(1, DEPTH + 1):
-        shorter = mixed.select(
-            F.col("node").alias("shorter"),
-            F.col("estimate").alias("inherited"),
-            (F.col("sum") + F.col("rest") * F.col("stop") * F.col("estimate")).alias("sum"),
-            (F.col("rest") * (1 - F.col("stop"))).alias("rest"),
-        )
-        known = F.when(F.col("zeros") + F.col("ones") > 0, estimate).otherwise(F.col("inherited"))
-        mixed = levels[depth].withColumn("shorter", _shorter(F.col("node"), depth - 1)).join(shorter, "shorter").select("node", "stop", known.alias("estimate"), "sum", "rest")
-    one = mixed.select("node", (F.col("sum") + F.col("rest") * F.col("estimate")).alias("one"))
-    log = F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))
-    return bits.join(one, "node").groupBy("run", "n").agg(F.sum(log).alias("value"))
+    known = F.when(F.col("zeros") + F.col("ones") > 0, estimate).otherwise(F.col("inherited"))
+    for depth in range(1, DEPTH):
+        above = mixed.select(F.col("node").alias("shorter"), *_handed_down())
+        mixed = levels[depth].withColumn("shorter", _shorter(depth - 1)).join(above, "shorter").select("node", "stop", known.alias("estimate"), "sum", "rest")
+
+    entry = F.struct(F.col("node").bitwiseAND(F.lit(255)), F.struct(*_handed_down()))
+    above = mixed.groupBy(F.shiftright("node", 8).alias("shared")).agg(F.map_from_entries(F.collect_list(entry)).alias("above"))
+    alike = Window.partitionBy("shared", "context", "begun")
+    counted = bits(runs.join(above, "shared")).select("*", F.sum(zeros).over(alike).alias("zeros"), F.sum(ones).over(alike).alias("ones"), F.col("above")[F.col("begun")].alias("from"))
+    one = F.col("from.sum") + F.col("from.rest") * F.when(F.col("zeros") + F.col("ones") > 0, estimate).otherwise(F.col("from.inherited"))
+    log = F.log10(F.when(F.col("bit") == 1, one).otherwise(1 - one))
+    return counted.groupBy("shared", "run", "n").agg(F.sum(log).alias("value")).drop("shared")
 
 
 def _most_frequent(values: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,10 +242,7 @@ def _most_frequent(values: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
             break
         least = level
     rows = values.where(step >= least).select("key", "value").toArrow()
-    keys = rows["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    # A last entry that no key equals keeps every search within the table.
-    return np.append(keys[order], END_OF_TABLE), np.append(rows["value"].to_numpy()[order], 0.0)
+    return rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy()
 
 
 def score_texts(docs: DataFrame, *, frequent: int = FREQUENT) -> DataFrame:
