@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions import count_step, pct
+from shoplens.schema import CART, PURCHASE, VIEW
+
 USER_SAMPLE_SQL = """
 SELECT * FROM shop_events WHERE user_id % 100 < 5
 """
@@ -19,3 +22,37 @@ def user_sample(ev: DataFrame, keep: int = 5, modulus: int = 100) -> DataFrame:
     are dropped; repeated rows stay repeated. A pure filter: no shuffle.
     """
     return ev.where(F.col("user_id") % modulus < keep)
+
+
+def user_sample_spread(ev: DataFrame) -> DataFrame:
+    """Headline rates of the whole log (``all``) and of each of its twenty disjoint
+    5% user samples, ``00`` being the one that ``user_sample`` takes.
+
+    The spread between the samples tells how far a single one can be off. Rows
+    without a user are in no sample. Sessions count once in each sample that has a
+    user of theirs; a NULL session is one session, but isn't counted as one in
+    ``sessions``. The log is read once and first reduced to users' sessions.
+    """
+    visits = ev.groupBy("user_id", "user_session").agg(*[count_step(step).alias(step) for step in (VIEW, CART, PURCHASE)])
+    number = F.when(F.col("user_id").isNotNull(), F.greatest(F.lit(0), F.floor(F.col("user_id") % 100 / 5)))
+    samples = F.array_compact(F.array(F.lit("all"), F.lpad(number.cast("string"), 2, "0")))
+    visits = visits.select("*", F.explode(samples).alias("sample"))
+
+    def sessions(step: str) -> Column:
+        return F.count_distinct(F.when(F.col(step) > 0, F.struct("user_session"))).alias(f"{step}_sessions")
+
+    found = visits.groupBy("sample").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("user_session").alias("sessions"),
+        *[sessions(step) for step in (VIEW, CART, PURCHASE)],
+        *[F.sum(step).alias(step) for step in (VIEW, CART, PURCHASE)],
+    )
+    return found.select(
+        "sample",
+        "users",
+        "sessions",
+        pct("cart_sessions", "view_sessions", 2).alias("view_to_cart_pct"),
+        pct("purchase_sessions", "cart_sessions", 2).alias("cart_to_purchase_pct"),
+        pct(CART, VIEW, 2).alias("carts_per_view_pct"),
+        pct(PURCHASE, VIEW, 2).alias("purchases_per_view_pct"),
+    ).orderBy("sample")

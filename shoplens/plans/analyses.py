@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import (
     activity,
     catalog,
+    change_points,
     experiments,
     funnel,
     landing,
@@ -20,6 +21,7 @@ from shoplens.operators import (
     profiling,
     propensity,
     retention,
+    sampling,
     streaks,
     tracking,
 )
@@ -282,3 +284,15 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_test_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     assign = read_table(spark, data_dir, AB_ASSIGNMENTS)
     return experiments.ab_test_proportions(assign, _ev(spark, data_dir))
+
+
+def cart_logging_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_points.cart_logging_breaks(_ev(spark, data_dir))
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.repurchase_curve(_ev(spark, data_dir))
+
+
+def user_sample_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.user_sample_spread(_ev(spark, data_dir))

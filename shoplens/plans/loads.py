@@ -19,7 +19,7 @@ from shoplens.sources.event_table import (
     read_event_table,
     write_event_table,
 )
-from shoplens.sources.tables import EVENT_DROPS, read_events, read_table, table_path, table_scan
+from shoplens.sources.tables import EVENT_DROPS, EVENT_EXPORTS, read_events, read_table, table_path, table_scan
 
 SOURCE_COLUMNS = ["file_name", "line_no"]
 
@@ -43,10 +43,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str, sample: bo
 
 
 def load_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict load of the delivery files: any malformed line fails the job
+    """Strict load of the clean export files: any malformed line fails the job
     and no table is committed; otherwise the typed event table."""
     out = new_run_dir(spark, "event-csv")
-    write_event_table(delivery.strict_events(_parsed_drops(spark, data_dir)), out)
+    parsed = delivery.parse_event_lines(read_table(spark, data_dir, EVENT_EXPORTS))
+    write_event_table(delivery.strict_events(parsed), out)
     return read_event_table(spark, out)
 
 
@@ -58,6 +59,16 @@ def ingest_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(events_dir).select(*EVENT_COLUMNS, *SOURCE_COLUMNS)
 
 
+def load_raw_csv_file(spark: SparkSession, path: str) -> DataFrame:
+    """Tolerant load of a headed CSV file of any size: the valid rows as written
+    to the event table, each with its line number. Invalid lines are quarantined
+    beside it."""
+    out = new_run_dir(spark, "raw-file")
+    events_dir, _ = ingest_lines(spark, delivery.lines_from_files(spark, path), out)
+    schema = T.StructType([T.StructField("line_no", T.LongType()), *EVENT_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(events_dir).select("line_no", *EVENT_COLUMNS)
+
+
 def rejected_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the delivery ingest: invalid data lines and reasons."""
     return delivery.rejected_lines(_parsed_drops(spark, data_dir))

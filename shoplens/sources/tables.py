@@ -17,6 +17,7 @@ from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 SHOP_EVENTS = "shop_events"
 PRODUCT_CATALOG = "product_catalog"
 EVENT_DROPS = "event_drops"
+EVENT_EXPORTS = "event_exports"
 SESSION_CONTEXT = "session_context"
 AB_ASSIGNMENTS = "ab_assignments"
 

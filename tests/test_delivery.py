@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from shoplens.plans.loads import load_raw_csv_file
 from shoplens.schema import CSV_HEADER, EVENT_COLUMNS
 from shoplens.sources import delivery
 from shoplens.sources.event_table import merge_into_event_table, new_events, read_event_table, write_event_table
@@ -176,3 +177,30 @@ def test_merge_adds_only_missing_rows_and_is_idempotent(spark, sf001, tmp_dir):
     merge_into_event_table(spark, path, incoming)
     assert read_event_table(spark, path).count() == once.count()
     assert set(EVENT_COLUMNS) <= set(once.columns)
+
+
+@pytest.mark.parametrize("range_bytes", [64, 1000, 1 << 27])
+def test_line_numbers_do_not_depend_on_byte_ranges(spark, tmp_dir, range_bytes):
+    lines = [CSV_HEADER, "", 'an "unclosed quote,', *[f"line {i},ü\r" if i % 3 else "x" * (i % 90) for i in range(300)]]
+    for name in ("a.csv", "b.csv"):
+        with open(f"{tmp_dir}/{name}", "w", newline="") as f:
+            f.write("\n".join(lines) + "\n" * (name == "a.csv"))  # b ends without a line feed
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, range_bytes)
+    try:
+        assert (spark.read.text(tmp_dir).rdd.getNumPartitions() > 8) == (range_bytes < 1 << 20)
+        found = delivery.lines_from_files(spark, tmp_dir).collect()
+    finally:
+        spark.conf.set(setting, usual)
+    expected = [(name, i, line) for name in ("a.csv", "b.csv") for i, line in enumerate(lines, 1)]
+    assert sorted(tuple(r) for r in found) == sorted(expected)
+
+
+def test_raw_file_load_keeps_line_numbers_and_quarantines(spark, tmp_dir):
+    good = "2026-11-01 00:00:01 UTC,view,1,2,,,1.50,3,s"
+    with open(f"{tmp_dir}/month.csv", "w", newline="") as f:
+        f.write("\n".join([CSV_HEADER, good, "", "2026-13-01 00:00:01 UTC,view,1,2,,,1.50,3,s", CSV_HEADER, good + "\r"]) + "\n")
+    found = load_raw_csv_file(spark, f"{tmp_dir}/month.csv").orderBy("line_no").collect()
+    assert [r["line_no"] for r in found] == [2, 6]
+    assert {tuple(r)[1:] for r in found} == {(dt.datetime(2026, 11, 1, 0, 0, 1), "view", 1, 2, None, None, decimal.Decimal("1.50"), 3, "s")}
