@@ -13,6 +13,7 @@ from shoplens.operators import (
     activity,
     catalog,
     change_points,
+    departments,
     experiments,
     funnel,
     landing,
@@ -296,3 +297,7 @@ def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sample_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.user_sample_spread(_ev(spark, data_dir))
+
+
+def infer_missing_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departments.infer_missing_departments(_ev(spark, data_dir), read_table(spark, data_dir, PRODUCT_CATALOG))
