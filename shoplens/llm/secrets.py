@@ -14,6 +14,7 @@ last seen, so no pairs are formed. Everything is column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -51,6 +52,34 @@ KINDS = (
     Kind("key", RANDOM, SECRET, weak=True),
 )
 SPAN = "struct<start:long,rank:int,end:long>"
+#: Growing an array copies it, so results are gathered for so many items at a time.
+SLICE = 256
+
+
+def _running(items: Column, state: dict[str, Column], result: str, step: Callable[[Column, Column], dict[str, Column]]) -> Column:
+    """Go through an array with a running state. ``step`` takes the state and an item
+    and returns the next state, with an array of results as ``found``."""
+
+    def within(xs: Column) -> Column:
+        def add(done: Column, i: Column) -> Column:
+            last = F.element_at(done, -1)
+            resumed = packed({name: last[name] for name in state})
+            return F.concat(done, F.array(F.aggregate(F.slice(xs, i * SLICE + 1, F.lit(SLICE)), resumed, advance)))
+
+        slices = F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / SLICE).cast("int"))
+        found = F.aggregate(slices, F.array(packed(state)), add, lambda done: F.flatten(F.transform(done, lambda part: part["found"])))
+        return F.when(F.size(xs) > 0, found).otherwise(F.array().cast(f"array<{result}>"))
+
+    def packed(values: dict[str, Column]) -> Column:
+        return F.struct(*[value.alias(name) for name, value in values.items()], F.array().cast(f"array<{result}>").alias("found"))
+
+    def advance(seen: Column, item: Column) -> Column:
+        values = step(seen, item)
+        more = values.pop("found")
+        return F.struct(*[value.alias(name) for name, value in values.items()], F.concat(seen["found"], more).alias("found"))
+
+    # A parameter is computed once, an expression each time that it is used.
+    return F.transform(F.array(items), within)[0]
 
 
 def _spans(text: Column, rank: int) -> Column:
@@ -60,18 +89,17 @@ def _spans(text: Column, rank: int) -> Column:
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("match"))
 
-    def add(seen: Column, piece: Column) -> Column:
+    def add(seen: Column, piece: Column) -> dict[str, Column]:
         start = seen["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
         counts = piece["match"].isNotNull()
         if kind.value_length:
             counts &= F.length(F.regexp_extract(piece["match"], kind.pattern, 2)) >= kind.value_length
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")).cast(SPAN)
-        return F.struct(end.alias("at"), F.when(counts, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+        return {"at": end, "found": F.when(counts, F.array(span)).otherwise(none)}
 
     none = F.array().cast(f"array<{SPAN}>")
-    first = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pieces, first, add, lambda seen: seen["spans"])).otherwise(none)
+    return F.when(F.size(found) > 0, _running(pieces, {"at": F.lit(0).cast("long")}, SPAN, add)).otherwise(none)
 
 
 def _completed(spans: Column) -> Column:
@@ -80,14 +108,13 @@ def _completed(spans: Column) -> Column:
     def among(span: Column, role: str) -> Column:
         return span["rank"].isin([i for i, kind in enumerate(KINDS) if kind.role == role])
 
-    def look(seen: Column, span: Column) -> Column:
+    def look(seen: Column, span: Column) -> dict[str, Column]:
         near = {role: seen[role] >= span["start"] - REACH for role in COMPLEMENTS}
         complete = reduce(Column.__or__, (among(span, role) & near[other] for role, others in COMPLEMENTS.items() for other in others))
-        ends = [F.when(among(span, role), F.greatest(seen[role], span["end"])).otherwise(seen[role]).alias(role) for role in COMPLEMENTS]
-        return F.struct(*ends, F.concat(seen["flags"], F.array(complete)).alias("flags"))
+        ends = {role: F.when(among(span, role), F.greatest(seen[role], span["end"])).otherwise(seen[role]) for role in COMPLEMENTS}
+        return {**ends, "found": F.array(complete)}
 
-    first = F.struct(*[F.lit(FAR).alias(role) for role in COMPLEMENTS], F.array().cast("array<boolean>").alias("flags"))
-    return F.aggregate(spans, first, look, lambda seen: seen["flags"])
+    return _running(spans, {role: F.lit(FAR) for role in COMPLEMENTS}, "boolean", look)
 
 
 def _mirrored(spans: Column) -> Column:
