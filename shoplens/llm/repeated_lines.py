@@ -180,7 +180,8 @@ def remove_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS) ->
     copies = chunks.unionByName(rest)
     wanted = copies.select("first.row_key", F.struct("passage", "first.line", "first.lines").alias("place")).distinct()
     wanted = stored(wanted.groupBy("row_key").agg(F.collect_list("place").alias("wanted")), "first-places")
-    firsts = texts.join(wanted, "row_key").select("text", "wanted").mapInArrow(_first_texts, "passage long, bytes binary").groupBy("passage").agg(F.min("bytes").alias("bytes"))
+    # All columns, like in the last join: so Spark deals the documents once for both.
+    firsts = docs.join(wanted, "row_key").select(*kept, "wanted").mapInArrow(_first_texts, "passage long, bytes binary").groupBy("passage").agg(F.min("bytes").alias("bytes"))
     confirmed = copies.join(firsts, "passage").groupBy("row_key").agg(F.collect_list(F.struct("line", "lines", "bytes")).alias("copies"))
     joined = docs.join(confirmed, "row_key", "left").withColumn("cut", F.arrow_udf(_cut(least_words), "struct<text:string,removed:long>")("text", "copies"))
     return joined.select(*[F.col("cut.text").alias("text") if c.lower() == "text" else c for c in kept], F.col("cut.removed").alias("chunks_removed"))
