@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import is_step, pct
+from shoplens.functions import count_step, is_step, pct, week_start
 from shoplens.functions.sql import pct_sql
-from shoplens.schema import PURCHASE
+from shoplens.schema import PURCHASE, VIEW
 
 PRODUCT = "product_id"
 
@@ -76,6 +76,37 @@ def _cents(c: str) -> Column:
     return (F.col(c) * 100).cast("long")
 
 
+def weekly_discount_by_category(ev: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Money-weighted discount from list price beside conversion, per category and
+    week: whether prices began to drift, and whether shoppers followed.
+
+    Counts views and purchases of rows with a category code. Revenues cover the
+    purchases with a price and a listed product; ``discount_pct`` is negative where
+    more than list price was paid. The log is reduced to products' weeks before the
+    catalog joins.
+    """
+    week = week_start("event_time").alias("week")
+    rows = ev.where((is_step(VIEW) | is_step(PURCHASE)) & F.col("category_code").isNotNull())
+    priced = is_step(PURCHASE) & F.col("price").isNotNull()
+    weekly = rows.groupBy(week, "category_code", PRODUCT).agg(
+        count_step(VIEW).alias("views"), count_step(PURCHASE).alias("purchases"), F.count_if(priced).alias("priced"), F.sum(F.when(priced, F.col("price"))).alias("paid")
+    )
+    listed = weekly.join(catalog.select(PRODUCT, "list_price"), PRODUCT, "left")
+    paid = F.when(F.col("list_price").isNotNull(), F.col("paid"))
+    none = F.lit(0).cast("decimal(28,2)")
+    sums = listed.groupBy("week", "category_code").agg(
+        F.sum("views").alias("views"),
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum(paid).cast("decimal(28,2)"), none).alias("paid_revenue"),
+        F.coalesce(F.sum(F.col("list_price") * F.col("priced")).cast("decimal(28,2)"), none).alias("list_revenue"),
+    )
+    cents = {c: (F.col(c) * 100).cast("long") for c in ("paid_revenue", "list_revenue")}
+    discount = pct(cents["list_revenue"] - cents["paid_revenue"], cents["list_revenue"], 2)
+    return sums.select(
+        "week", "category_code", "views", "purchases", pct("purchases", "views", 2).alias("conversion_pct"), "paid_revenue", "list_revenue", discount.alias("discount_pct")
+    ).orderBy("week", "category_code")
+
+
 def purchase_price_vs_list(ev: DataFrame, catalog: DataFrame) -> DataFrame:
     """Price paid against list price, per category of the purchase rows.
 

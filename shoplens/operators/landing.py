@@ -62,6 +62,28 @@ def zero_cart_sessions_by_template(ev: DataFrame, ctx: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("view_only_pct"), F.asc_nulls_last("landing_template"))
 
 
+def cart_firing_by_template_and_category(ev: DataFrame, ctx: DataFrame) -> DataFrame:
+    """Viewed session-category pairs per category and landing template, by whether
+    they log a cart, a purchase without one, or neither.
+
+    If a category's ``view_only_pct`` is high on every template, its cart event is
+    missing whatever page the session began on. A session lands on the template of
+    its first record; sessions without one have a NULL template.
+    """
+    known = ev.where(F.col(SESSION).isNotNull() & F.col("category_code").isNotNull())
+    pairs = session_flags(known, by=["category_code"]).where("viewed = 1")
+    first = F.min(F.struct("first_seen", "landing_template"))["landing_template"]
+    landings = ctx.groupBy(SESSION).agg(first.alias("landing_template"))
+    carted, bought = F.col("carted") == 1, F.col("purchased") == 1
+    counts = pairs.join(landings, SESSION, "left").groupBy("category_code", "landing_template").agg(
+        F.count("*").alias("viewed_pairs"),
+        F.count_if(carted).alias("carted_pairs"),
+        F.count_if(~carted & bought).alias("uncarted_purchase_pairs"),
+        F.count_if(~carted & ~bought).alias("view_only_pairs"),
+    )
+    return counts.select("*", pct("view_only_pairs", "viewed_pairs", 2).alias("view_only_pct")).orderBy("category_code", F.asc_nulls_last("landing_template"))
+
+
 def first_sessions(ev: DataFrame) -> DataFrame:
     """Each known user's first session: that of their earliest event with a
     session, ties broken by the least session id. One row per user."""

@@ -301,3 +301,15 @@ def user_sample_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_missing_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return departments.infer_missing_departments(_ev(spark, data_dir), read_table(spark, data_dir, PRODUCT_CATALOG))
+
+
+def streak_buyer_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaks.streak_buyer_traits(_ev(spark, data_dir), read_table(spark, data_dir, SESSION_CONTEXT))
+
+
+def weekly_discount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.weekly_discount_by_category(_ev(spark, data_dir), read_table(spark, data_dir, PRODUCT_CATALOG))
+
+
+def cart_firing_by_template_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.cart_firing_by_template_and_category(_ev(spark, data_dir), read_table(spark, data_dir, SESSION_CONTEXT))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shoplens.operators.funnel import abandoned_cart_sessions, session_trails
 from shoplens.operators.sampling import user_sample
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from shoplens.runtime import new_run_dir
@@ -17,6 +18,7 @@ from shoplens.sources import delivery
 from shoplens.sources.event_table import (
     merge_into_event_table,
     read_event_table,
+    read_sessions,
     write_event_table,
 )
 from shoplens.sources.tables import EVENT_DROPS, EVENT_EXPORTS, read_events, read_table, table_path, table_scan
@@ -106,3 +108,14 @@ def merge_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     write_event_table(read_events(spark, data_dir), out)
     merge_into_event_table(spark, out, delivery.valid_events(_parsed_drops(spark, data_dir), with_source=False))
     return read_event_table(spark, out)
+
+
+def abandoned_session_trails(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Every event of the ``k`` sessions with the largest abandoned carts, looked up
+    in the stored event table."""
+    out = new_run_dir(spark, "event-table")
+    write_event_table(read_events(spark, data_dir), out)
+    table = read_event_table(spark, out).where("user_session IS NOT NULL")
+    rows = abandoned_cart_sessions(table, k).collect()  # k rows
+    sessions = spark.createDataFrame(rows, "user_session string, cart_events long")
+    return session_trails(read_sessions(spark, out, [row[0] for row in rows]), sessions)
