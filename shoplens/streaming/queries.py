@@ -41,8 +41,8 @@ def _checkpoint(state_dir: str) -> str:
     return f"{state_dir}/checkpoint"
 
 
-def _start(updates: DataFrame, state_dir: str, available_now: bool = True):
-    q = run_changelog(updates, _changelog(state_dir), _checkpoint(state_dir), available_now=available_now)
+def _start(updates: DataFrame, state_dir: str, keys: list[str], available_now: bool = True):
+    q = run_changelog(updates, _changelog(state_dir), _checkpoint(state_dir), keys, available_now=available_now)
     if available_now:
         q.awaitTermination()
     return q
@@ -86,11 +86,11 @@ def hourly_type_updates(stream: DataFrame) -> DataFrame:
 
 
 def start_weekly_activity(stream: DataFrame, state_dir: str, available_now: bool = True):
-    return _start(weekly_activity_updates(stream), state_dir, available_now)
+    return _start(weekly_activity_updates(stream), state_dir, ["week", "event_type", "user_id"], available_now)
 
 
 def start_hourly_type_counts(stream: DataFrame, state_dir: str, available_now: bool = True):
-    return _start(hourly_type_updates(stream), state_dir, available_now)
+    return _start(hourly_type_updates(stream), state_dir, ["hour", "event_type", "user_id"], available_now)
 
 
 def _period_counts(spark: SparkSession, state_dir: str, period: str) -> DataFrame:
@@ -132,7 +132,7 @@ _BUCKET_SCHEMA = T.StructType(
 def start_user_activity_sessions(stream: DataFrame, state_dir: str, gap_minutes: int = 30, available_now: bool = True):
     """Keep per (user, gap-sized bucket) aggregates; late rows update their
     bucket, and windows are re-chained from buckets when read."""
-    return _start(activity_buckets(stream, gap_minutes), state_dir, available_now)
+    return _start(activity_buckets(stream, gap_minutes), state_dir, ["user_id", "bucket"], available_now)
 
 
 def read_user_activity_sessions(spark: SparkSession, state_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -174,7 +174,7 @@ def abandoned_cart_updates(stream: DataFrame) -> DataFrame:
 
 
 def start_abandoned_cart_sessions(stream: DataFrame, state_dir: str, available_now: bool = True):
-    return _start(abandoned_cart_updates(stream), state_dir, available_now)
+    return _start(abandoned_cart_updates(stream), state_dir, ["user_session"], available_now)
 
 
 def read_abandoned_cart_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def session_flag_updates(stream: DataFrame) -> DataFrame:
 
 
 def start_session_funnel(stream: DataFrame, state_dir: str, available_now: bool = True):
-    return _start(session_flag_updates(stream), state_dir, available_now)
+    return _start(session_flag_updates(stream), state_dir, ["user_session"], available_now)
 
 
 def read_session_funnel(spark: SparkSession, state_dir: str) -> DataFrame:
