@@ -87,8 +87,3 @@ def exact_percentiles(
         out.append(interp.alias(f"p{i}"))
     n_rows = per_bucket.agg(F.coalesce(F.sum("bc"), F.lit(0)).cast("long")).scalar()
     return hits.agg(*out).select(n_rows.alias("n"), *[f"p{i}" for i in range(len(probs))])
-
-
-def exact_median(df: DataFrame, column: str | Column) -> Column:
-    """The exact interpolated median of a column as a scalar subquery."""
-    return exact_percentiles(df, column, [0.5]).select("p0").scalar()
