@@ -15,16 +15,18 @@ above. Only links confirmed on the full sets count.
 No step gathers a bucket or emits all its pairs. Documents with equal sets are
 one node. Each bucket draws a pivot, and every node is first compared with a few
 pivots alone, which joins most groups. Nodes whose buckets still hold different
-components are then compared through an exact filter on their rarest shingles.
+components are then compared through an exact filter on their rarest shingles,
+taking as many common ones as it needs to tell pages of one template apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -37,6 +39,8 @@ ROWS = 3
 BANDS = 16
 #: Rounds of comparing nodes with pivots: how many pivots each node meets at most.
 PIVOT_TURNS = (1, 8, 16, 16)
+#: Lists of at most this many nodes are compared without being split first.
+SHORT_LIST = 8
 
 SKETCH = "doc_id long, row_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -152,24 +156,86 @@ def _pivot_pairs(keys: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     return best.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
-def _close_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of different components that may still be links, from rows (node,
-    component, shingles). This filter is exact: order the shingles of every set
-    by how rare they are; two sets that are similar enough have a first common
-    shingle so early that the rest can hold the overlap they need."""
+def _runs(sets: DataFrame) -> DataFrame:
+    """(node, component, n, runs) from rows (node, component, shingles). Shingles
+    that the very same nodes hold form a run. A node's runs stand rarest first, as
+    (before, weight, run): ``before`` counts its shingles ahead of the run, those
+    that no other node holds included. The last entry marks the set's end."""
     rows = sets.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    held = rows.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    held = rows.groupBy("shingle").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("run")).where("held > 1")
+    weights = rows.join(held, "shingle").groupBy("node", "component", "n", "held", "run").agg(F.count("*").alias("weight"))
     by_node = Window.partitionBy("node")
-    place = F.row_number().over(by_node.orderBy("held", "shingle")) + F.col("n") - F.count("*").over(by_node)
-    early = rows.join(held, "shingle").withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - PERCENT) * F.col("n"))
-    a, b = (early.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "place"))) for side in "ab")
-    room = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    enough = (100 + PERCENT) * room >= PERCENT * (F.col("n_a") + F.col("n_b"))
-    return (
-        a.join(b, (a["shingle"] == b["shingle"]) & (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b")) & enough)
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-        .distinct()
+    later = F.sum("weight").over(by_node.orderBy(F.desc("held"), F.desc("run")).rowsBetween(Window.unboundedPreceding, 0))
+    run = F.struct((F.col("n") - later).alias("before"), "weight", "run")
+    end = F.struct(F.col("n").cast("long").alias("before"), F.lit(0).cast("long").alias("weight"), F.lit(0).cast("long").alias("run"))
+    runs = weights.withColumn("run", run).groupBy("node", "component", "n").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    return runs.withColumn("runs", F.concat("runs", F.array(end)))
+
+
+def _enough(room: Column, n: Column, other: Column) -> Column:
+    """Whether sets of n and ``other`` shingles can be linked with ``room`` in common."""
+    return (100 + PERCENT) * room >= PERCENT * (n + other)
+
+
+def _next_common(rows: DataFrame) -> DataFrame:
+    """Follow each row (node, its runs, the runs ``taken`` as common so far) by every
+    run that may be the next common one. Those skipped on the way aren't common, and
+    must leave room for a link with the ``smallest`` set that is left."""
+    other = F.greatest(F.col("smallest"), F.col("n") * PERCENT / 100)
+    following = F.slice("runs", F.col("at") + 1, F.size("runs"))
+    possible = F.filter(following, lambda run: _enough(F.col("n") - run["before"] + F.col("taken"), F.col("n"), other))
+    return rows.withColumn("possible", possible)
+
+
+def _followed(rows: DataFrame) -> DataFrame:
+    return rows.select("node", "component", "n", "key", "at", "taken", F.posexplode("possible").alias("ahead", "run")).select(
+        "node",
+        "component",
+        "n",
+        F.xxhash64("key", "run.run").alias("key"),
+        (F.col("at") + F.col("ahead") + 1).alias("at"),
+        (F.col("taken") + F.col("run.weight")).alias("taken"),
+        (F.col("n") - F.col("run.before") + F.col("taken")).alias("room"),
+    )
+
+
+def _promising(rows: DataFrame) -> DataFrame:
+    """Leave out rows that can't be linked with any other row of their list."""
+    lists = rows.groupBy("key").agg(
+        F.min("n").alias("smallest"), F.max("room").alias("most"), F.min("component").alias("low"), F.max("component").alias("high")
     )
+    fits = _enough(F.least("room", "most"), F.col("n"), F.col("smallest"))
+    return rows.join(lists.where("low < high").drop("low", "high"), "key").where(fits).drop("most")
+
+
+def close_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that may still be links, from
+    rows (node, component, shingles). No link is lost.
+
+    Two linked sets have a first common run so early that the rest can hold the
+    overlap they need. Nodes that may have the same first common run form a list. Pages of
+    one template share single fields with very many others, so a long list is
+    split by the run that is common next, and so on, as long as that makes fewer
+    rows than comparing its nodes with each other.
+    """
+    nodes = stored(_runs(sets), "runs")
+    start = {"key": F.lit(0).cast("long"), "at": F.lit(0), "taken": F.lit(0).cast("long"), "smallest": F.lit(0)}
+    rows = _followed(_next_common(nodes.withColumns(start)))
+    found = []
+    while True:
+        rows = stored(_promising(rows), "common-runs")
+        long = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > SHORT_LIST)
+        ahead = _next_common(rows.join(long, "key").join(nodes.select("node", "runs"), "node"))
+        size = F.max("size")
+        split = stored(ahead.groupBy("key").agg(F.sum(F.size("possible")).alias("rows"), size.alias("size")).where("2 * rows < size * size").select("key"), "long-lists")
+        short = rows.join(split, "key", "left_anti")
+        a, b = (short.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "room"))) for side in "ab")
+        enough = _enough(F.least("room_a", "room_b"), F.col("n_a"), F.col("n_b"))
+        pairs = a.join(b, (a["key"] == b["key"]) & (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b")) & enough)
+        found.append(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+        if split.isEmpty():
+            return reduce(DataFrame.unionByName, found).distinct()
+        rows = _followed(_next_common(rows.join(split, "key", "left_semi").join(nodes.select("node", "runs"), "node")))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -205,7 +271,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for turn in range(len(PIVOT_TURNS)):
         groups = _merged(groups, stored(_confirmed(_pivot_pairs(keys, groups, turn), sets), "links"))
     apart = _still_mixed(keys, groups).select("node", "component").distinct()
-    rest = _close_pairs(apart.join(sets, apart["node"] == sets["doc_id"]).select("node", "component", "shingles"))
+    rest = close_pairs(apart.join(sets, apart["node"] == sets["doc_id"]).select("node", "component", "shingles"))
     groups = _merged(groups, stored(_confirmed(rest, sets), "links"))
 
     least = nodes.join(groups, "node", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component"))
