@@ -177,12 +177,13 @@ def _enough(room: Column, n: Column, other: Column) -> Column:
     return (100 + PERCENT) * room >= PERCENT * (n + other)
 
 
-def _next_common(rows: DataFrame) -> DataFrame:
+def _next_common(rows: DataFrame, most: Column) -> DataFrame:
     """Follow each row (node, its runs, the runs ``taken`` as common so far) by every
     run that may be the next common one. Those skipped on the way aren't common, and
-    must leave room for a link with the ``smallest`` set that is left."""
+    must leave room for a link with the ``smallest`` set that is left. Such runs
+    stand next to each other; only the first ``most`` are looked for."""
     other = F.greatest(F.col("smallest"), F.col("n") * PERCENT / 100)
-    following = F.slice("runs", F.col("at") + 1, F.size("runs"))
+    following = F.slice("runs", F.col("at") + 1, most)
     possible = F.filter(following, lambda run: _enough(F.col("n") - run["before"] + F.col("taken"), F.col("n"), other))
     return rows.withColumn("possible", possible)
 
@@ -220,14 +221,15 @@ def close_pairs(sets: DataFrame) -> DataFrame:
     """
     nodes = stored(_runs(sets), "runs")
     start = {"key": F.lit(0).cast("long"), "at": F.lit(0), "taken": F.lit(0).cast("long"), "smallest": F.lit(0)}
-    rows = _followed(_next_common(nodes.withColumns(start)))
+    rows = _followed(_next_common(nodes.withColumns(start), F.size("runs")))
     found = []
     while True:
         rows = stored(_promising(rows), "common-runs")
         long = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > SHORT_LIST)
-        ahead = _next_common(rows.join(long, "key").join(nodes.select("node", "runs"), "node"))
-        size = F.max("size")
-        split = stored(ahead.groupBy("key").agg(F.sum(F.size("possible")).alias("rows"), size.alias("size")).where("2 * rows < size * size").select("key"), "long-lists")
+        half = F.ceil(F.col("size") / 2).cast("int")
+        ahead = _next_common(rows.join(long, "key").join(nodes.select("node", "runs"), "node"), half)
+        # No node of a split list makes more rows than the comparisons it is spared.
+        split = stored(ahead.groupBy("key", "size").agg(F.max(F.size("possible")).alias("rows")).where(F.col("rows") < half).select("key", "size"), "long-lists")
         short = rows.join(split, "key", "left_anti")
         a, b = (short.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "room"))) for side in "ab")
         enough = _enough(F.least("room_a", "room_b"), F.col("n_a"), F.col("n_b"))
@@ -235,7 +237,7 @@ def close_pairs(sets: DataFrame) -> DataFrame:
         found.append(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
         if split.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
-        rows = _followed(_next_common(rows.join(split, "key", "left_semi").join(nodes.select("node", "runs"), "node")))
+        rows = _followed(_next_common(rows.join(split, "key").join(nodes.select("node", "runs"), "node"), half))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
