@@ -313,3 +313,11 @@ def weekly_discount_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cart_firing_by_template_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.cart_firing_by_template_and_category(_ev(spark, data_dir), read_table(spark, data_dir, SESSION_CONTEXT))
+
+
+def bought_instead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.bought_instead(_ev(spark, data_dir))
+
+
+def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.conversion_change_drivers(_ev(spark, data_dir))
