@@ -226,10 +226,12 @@ def close_pairs(sets: DataFrame) -> DataFrame:
     while True:
         rows = stored(_promising(rows), "common-runs")
         long = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > SHORT_LIST)
-        half = F.ceil(F.col("size") / 2).cast("int")
-        ahead = _next_common(rows.join(long, "key").join(nodes.select("node", "runs"), "node"), half)
-        # No node of a split list makes more rows than the comparisons it is spared.
-        split = stored(ahead.groupBy("key", "size").agg(F.max(F.size("possible")).alias("rows")).where(F.col("rows") < half).select("key", "size"), "long-lists")
+        most = F.col("size").cast("int")
+        ahead = _next_common(rows.join(long, "key").join(nodes.select("node", "runs"), "node"), most)
+        # Splitting pays if it makes fewer rows than the pairs of the list.
+        made = F.size("possible").cast("long")
+        costs = ahead.groupBy("key", "size").agg(F.sum(made).alias("rows"), F.max(made).alias("longest"))
+        split = stored(costs.where("2 * rows < size * size AND longest < size").select("key", "size"), "long-lists")
         short = rows.join(split, "key", "left_anti")
         a, b = (short.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "room"))) for side in "ab")
         enough = _enough(F.least("room_a", "room_b"), F.col("n_a"), F.col("n_b"))
@@ -237,7 +239,7 @@ def close_pairs(sets: DataFrame) -> DataFrame:
         found.append(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
         if split.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
-        rows = _followed(_next_common(rows.join(split, "key").join(nodes.select("node", "runs"), "node"), half))
+        rows = _followed(_next_common(rows.join(split, "key").join(nodes.select("node", "runs"), "node"), most))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
