@@ -41,6 +41,8 @@ BANDS = 16
 PIVOT_TURNS = (1, 8, 16, 16)
 #: Lists of at most this many nodes are compared without being split first.
 SHORT_LIST = 8
+#: How often lists are split. Nodes with many common runs would meet in ever more lists.
+SPLITS = 3
 
 SKETCH = "doc_id long, row_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -223,7 +225,7 @@ def close_pairs(sets: DataFrame) -> DataFrame:
     start = {"key": F.lit(0).cast("long"), "at": F.lit(0), "taken": F.lit(0).cast("long"), "smallest": F.lit(0)}
     rows = _followed(_next_common(nodes.withColumns(start), F.size("runs")))
     found = []
-    while True:
+    for left in range(SPLITS, -1, -1):
         rows = stored(_promising(rows), "common-runs")
         long = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > SHORT_LIST)
         most = F.col("size").cast("int")
@@ -231,7 +233,7 @@ def close_pairs(sets: DataFrame) -> DataFrame:
         # Splitting pays if it makes fewer rows than the pairs of the list.
         made = F.size("possible").cast("long")
         costs = ahead.groupBy("key", "size").agg(F.sum(made).alias("rows"), F.max(made).alias("longest"))
-        split = stored(costs.where("2 * rows < size * size AND longest < size").select("key", "size"), "long-lists")
+        split = stored(costs.where("2 * rows < size * size AND longest < size").where(F.lit(left > 0)).select("key", "size"), "long-lists")
         short = rows.join(split, "key", "left_anti")
         a, b = (short.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "room"))) for side in "ab")
         enough = _enough(F.least("room_a", "room_b"), F.col("n_a"), F.col("n_b"))
