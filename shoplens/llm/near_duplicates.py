@@ -179,15 +179,20 @@ def _enough(room: Column, n: Column, other: Column) -> Column:
     return (100 + PERCENT) * room >= PERCENT * (n + other)
 
 
-def _next_common(rows: DataFrame, most: Column) -> DataFrame:
-    """Follow each row (node, its runs, the runs ``taken`` as common so far) by every
-    run that may be the next common one. Those skipped on the way aren't common, and
-    must leave room for a link with the ``smallest`` set that is left. Such runs
-    stand next to each other; only the first ``most`` are looked for."""
+def _reaching(rows: DataFrame) -> DataFrame:
+    """Add ``reach``: how many of a node's shingles may stand ahead of its next common
+    run. Those skipped aren't common, and must leave room for a link with the
+    ``smallest`` set that is left. Rounding never makes it too small."""
     other = F.greatest(F.col("smallest"), F.col("n") * PERCENT / 100)
+    return rows.withColumn("reach", F.floor(F.col("n") + F.col("taken") - PERCENT * (F.col("n") + other) / (100 + PERCENT) + 1e-6))
+
+
+def _next_common(rows: DataFrame, most: Column) -> DataFrame:
+    """Follow each row (node, its runs, the runs ``taken`` as common so far, its
+    ``reach``) by every run that may be the next common one. Such runs stand next to
+    each other; only the first ``most`` are looked for."""
     following = F.slice("runs", F.col("at") + 1, most)
-    possible = F.filter(following, lambda run: _enough(F.col("n") - run["before"] + F.col("taken"), F.col("n"), other))
-    return rows.withColumn("possible", possible)
+    return rows.withColumn("possible", F.filter(following, lambda run: run["before"] <= F.col("reach")))
 
 
 def _followed(rows: DataFrame) -> DataFrame:
@@ -223,13 +228,14 @@ def close_pairs(sets: DataFrame) -> DataFrame:
     """
     nodes = stored(_runs(sets), "runs")
     start = {"key": F.lit(0).cast("long"), "at": F.lit(0), "taken": F.lit(0).cast("long"), "smallest": F.lit(0)}
-    rows = _followed(_next_common(nodes.withColumns(start), F.size("runs")))
+    rows = _followed(_next_common(_reaching(nodes.withColumns(start)), F.size("runs")))
     found = []
     for left in range(SPLITS, -1, -1):
-        rows = stored(_promising(rows), "common-runs")
+        # Stored first, since leaving out rows reads them twice.
+        rows = stored(_promising(stored(rows, "next-runs")), "common-runs")
         long = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > SHORT_LIST)
         most = F.col("size").cast("int")
-        ahead = _next_common(rows.join(long, "key").join(nodes.select("node", "runs"), "node"), most)
+        ahead = _next_common(_reaching(rows.join(long, "key")).join(nodes.select("node", "runs"), "node"), most)
         # Splitting pays if it makes fewer rows than the pairs of the list.
         made = F.size("possible").cast("long")
         costs = ahead.groupBy("key", "size").agg(F.sum(made).alias("rows"), F.max(made).alias("longest"))
@@ -241,7 +247,7 @@ def close_pairs(sets: DataFrame) -> DataFrame:
         found.append(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
         if split.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
-        rows = _followed(_next_common(rows.join(split, "key").join(nodes.select("node", "runs"), "node"), most))
+        rows = _followed(_next_common(_reaching(rows.join(split, "key")).join(nodes.select("node", "runs"), "node"), most))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
