@@ -1,4 +1,4 @@
-"""A/B test read-out: purchase conversion per arm with a two-proportion z test."""
+"""A/B test read-outs with two-proportion z tests: purchases per arm, and carts per category."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import is_step, pct
-from shoplens.schema import PURCHASE
+from shoplens.schema import CART, PURCHASE, VIEW
 
 USER = "user_id"
 
@@ -83,3 +83,42 @@ def ab_test_proportions(assign: DataFrame, ev: DataFrame, control: str = "contro
     return out.withColumn("p_value", F.when(F.col("z").isNotNull(), _two_sided_p("z"))).orderBy(
         "experiment", "arm"
     )
+
+
+def cart_rate_by_category(assign: DataFrame, ev: DataFrame, experiment: str, control: str = "control", variant: str = "variant") -> DataFrame:
+    """Whether a product-page experiment changes the share of viewers who cart, in
+    each category that logs carts at all.
+
+    Viewers saw the category at or after their exposure; carters are viewers who
+    also carted there since. The latest view and cart of a user in a category decide
+    both, so the log is reduced to such pairs before the join. ``lift_points`` is the
+    variant's rate minus the control's, in percentage points. Testing many categories
+    finds some by chance: ``adjusted_p`` is Holm's correction over all of them.
+    Categories without viewers in both arms are left out.
+    """
+    code = "category_code"
+    users = clean_assignments(assign.where(F.col("experiment") == experiment)).drop("experiment")
+    last = [F.max(F.when(is_step(step), F.col("event_time"))).alias(name) for step, name in ((VIEW, "last_view"), (CART, "last_cart"))]
+    pairs = ev.where((is_step(VIEW) | is_step(CART)) & F.col(code).isNotNull()).groupBy(USER, code).agg(*last)
+    viewed, carted = (F.col(c).isNotNull() & (F.col("start").isNull() | (F.col(c) >= F.col("start"))) for c in ("last_view", "last_cart"))
+    counts = [
+        F.count_if((F.col("arm") == arm) & who).alias(f"{side}_{name}")
+        for side, arm in (("control", control), ("variant", variant))
+        for name, who in (("viewers", viewed), ("carters", viewed & carted))
+    ]
+    # Users outside the experiment stay until here, since their carts too show that the event fires.
+    tested = pairs.join(users, USER, "left").groupBy(code).agg(*counts, F.count("last_cart").alias("carts"))
+    tested = tested.where("carts > 0 AND control_viewers > 0 AND variant_viewers > 0").drop("carts")
+
+    n, m = F.col("control_viewers"), F.col("variant_viewers")
+    lift = F.col("variant_carters") / m - F.col("control_carters") / n
+    carters = F.col("control_carters") + F.col("variant_carters")
+    rate = carters / (n + m)
+    z = F.when((carters > 0) & (carters < n + m), lift / F.sqrt(rate * (1 - rate) * (1 / n + 1 / m)))
+    tested = tested.withColumns({"lift_points": 100 * lift, "p_value": _two_sided_p(z)})
+
+    with_p = Window.partitionBy(F.col("p_value").isNull())
+    ascending = with_p.orderBy("p_value", code)
+    scaled = F.least(F.lit(1.0), (F.count("p_value").over(with_p) - F.row_number().over(ascending) + 1) * F.col("p_value"))
+    highest = F.max("scaled").over(ascending.rowsBetween(Window.unboundedPreceding, 0))
+    return tested.withColumn("scaled", scaled).withColumn("adjusted_p", F.when(F.col("p_value").isNotNull(), highest)).drop("scaled").orderBy(code)

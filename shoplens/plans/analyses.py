@@ -23,6 +23,7 @@ from shoplens.operators import (
     propensity,
     retention,
     sampling,
+    scorecard,
     streaks,
     tracking,
 )
@@ -321,3 +322,12 @@ def bought_instead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.conversion_change_drivers(_ev(spark, data_dir))
+
+
+def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.category_scorecard(_ev(spark, data_dir))
+
+
+def price_badge_cart_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    assign = read_table(spark, data_dir, AB_ASSIGNMENTS)
+    return experiments.cart_rate_by_category(assign, _ev(spark, data_dir), "pdp_price_badge")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shoplens.operators.funnel import abandoned_cart_sessions, session_trails
+from shoplens.operators.retention import settled_retention
 from shoplens.operators.sampling import user_sample
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from shoplens.runtime import new_run_dir
@@ -119,3 +120,12 @@ def abandoned_session_trails(spark: SparkSession, data_dir: str, k: int = 20) ->
     rows = abandoned_cart_sessions(table, k).collect()  # k rows
     sessions = spark.createDataFrame(rows, "user_session string, cart_events long")
     return session_trails(read_sessions(spark, out, [row[0] for row in rows]), sessions)
+
+
+def retention_with_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of new users over the log and all later deliveries. Invalid delivery
+    lines are set aside as a table of their own."""
+    lines = read_table(spark, data_dir, EVENT_DROPS).unionByName(read_table(spark, data_dir, EVENT_EXPORTS))
+    parsed = delivery.parse_event_lines(lines)
+    delivery.rejected_lines(parsed).write.parquet(f"{new_run_dir(spark, 'retention')}/rejected")
+    return settled_retention(read_events(spark, data_dir).unionByName(delivery.valid_events(parsed, with_source=False)))
