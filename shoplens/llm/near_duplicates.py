@@ -196,10 +196,11 @@ def _next_common(rows: DataFrame, most: Column) -> DataFrame:
 
 
 def _followed(rows: DataFrame) -> DataFrame:
-    return rows.select("node", "component", "n", "key", "at", "taken", F.posexplode("possible").alias("ahead", "run")).select(
+    return rows.select("node", "component", "n", "key", "at", "taken", "size", F.posexplode("possible").alias("ahead", "run")).select(
         "node",
         "component",
         "n",
+        F.col("size").alias("split_from"),
         F.xxhash64("key", "run.run").alias("key"),
         (F.col("at") + F.col("ahead") + 1).alias("at"),
         (F.col("taken") + F.col("run.weight")).alias("taken"),
@@ -216,6 +217,33 @@ def _promising(rows: DataFrame) -> DataFrame:
     return rows.join(lists.where("low < high").drop("low", "high"), "key").where(fits).drop("most")
 
 
+def _lists(rows: DataFrame) -> DataFrame:
+    """The ``size`` of each list, its ``largest`` component and the number of ``pairs``
+    of nodes in different components."""
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("part"), F.max("split_from").alias("split_from"))
+    lists = parts.groupBy("key").agg(
+        F.sum("part").alias("size"),
+        F.sum(F.col("part") * F.col("part")).alias("joined"),
+        F.max_by("component", F.struct("part", "component")).alias("largest"),
+        F.max("split_from").alias("split_from"),
+    )
+    return lists.select("key", "size", "largest", "split_from", F.expr("(size * size - joined) div 2").alias("pairs"))
+
+
+def _apart(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each list that are in different components and may be linked. The
+    nodes of a list's largest component are only met by the others, so that a large
+    group with a few strangers costs no more than these strangers' pairs."""
+    columns = ("node", "component", "n", "room")
+    strangers = rows.join(lists.select("key", "largest"), "key").where("component != largest")
+    a = strangers.select("key", "largest", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = rows.select("key", *(F.col(c).alias(f"{c}_b") for c in columns))
+    enough = _enough(F.least("room_a", "room_b"), F.col("n_a"), F.col("n_b"))
+    once = (F.col("component_b") == F.col("largest")) | (F.col("node_a") < F.col("node_b"))
+    pairs = a.join(b, (a["key"] == b["key"]) & (F.col("component_a") != F.col("component_b")) & once & enough)
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+
+
 def close_pairs(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes in different components that may still be links, from
     rows (node, component, shingles). No link is lost.
@@ -223,28 +251,25 @@ def close_pairs(sets: DataFrame) -> DataFrame:
     Two linked sets have a first common run so early that the rest can hold the
     overlap they need. Nodes that may have the same first common run form a list. Pages of
     one template share single fields with very many others, so a long list is
-    split by the run that is common next, and so on, as long as that makes fewer
-    rows than comparing its nodes with each other.
+    split by the run that is common next, and so on, as long as the lists get shorter
+    and that makes fewer rows than comparing their nodes with those of other components.
     """
     nodes = stored(_runs(sets), "runs")
-    start = {"key": F.lit(0).cast("long"), "at": F.lit(0), "taken": F.lit(0).cast("long"), "smallest": F.lit(0)}
+    start = {"key": F.lit(0).cast("long"), "at": F.lit(0), "taken": F.lit(0).cast("long"), "smallest": F.lit(0), "size": F.lit(None).cast("long")}
     rows = _followed(_next_common(_reaching(nodes.withColumns(start)), F.size("runs")))
     found = []
     for left in range(SPLITS, -1, -1):
         # Stored first, since leaving out rows reads them twice.
         rows = stored(_promising(stored(rows, "next-runs")), "common-runs")
-        long = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > SHORT_LIST)
+        lists = _lists(rows)
+        long = lists.where(F.col("size") > SHORT_LIST).where("size < pairs AND (split_from IS NULL OR 4 * size < 3 * split_from)").select("key", "size", "pairs")
         most = F.col("size").cast("int")
         ahead = _next_common(_reaching(rows.join(long, "key")).join(nodes.select("node", "runs"), "node"), most)
         # Splitting pays if it makes fewer rows than the pairs of the list.
         made = F.size("possible").cast("long")
-        costs = ahead.groupBy("key", "size").agg(F.sum(made).alias("rows"), F.max(made).alias("longest"))
-        split = stored(costs.where("2 * rows < size * size AND longest < size").where(F.lit(left > 0)).select("key", "size"), "long-lists")
-        short = rows.join(split, "key", "left_anti")
-        a, b = (short.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "room"))) for side in "ab")
-        enough = _enough(F.least("room_a", "room_b"), F.col("n_a"), F.col("n_b"))
-        pairs = a.join(b, (a["key"] == b["key"]) & (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b")) & enough)
-        found.append(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+        costs = ahead.groupBy("key", "size", "pairs").agg(F.sum(made).alias("rows"), F.max(made).alias("longest"))
+        split = stored(costs.where("rows < pairs AND longest < size").where(F.lit(left > 0)).select("key", "size"), "long-lists")
+        found.append(_apart(rows.join(split, "key", "left_anti"), lists))
         if split.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
         rows = _followed(_next_common(_reaching(rows.join(split, "key")).join(nodes.select("node", "runs"), "node"), most))
