@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import count_step, pct
@@ -31,22 +31,22 @@ def user_sample_spread(ev: DataFrame) -> DataFrame:
     The spread between the samples tells how far a single one can be off. Rows
     without a user are in no sample. Sessions count once in each sample that has a
     user of theirs; a NULL session is one session, but isn't counted as one in
-    ``sessions``. The log is read once and first reduced to users' sessions.
+    ``sessions``. Sessions and users are grouped before they are counted, so that no
+    task holds a row for each of several distinct counts.
     """
-    visits = ev.groupBy("user_id", "user_session").agg(*[count_step(step).alias(step) for step in (VIEW, CART, PURCHASE)])
+    steps = (VIEW, CART, PURCHASE)
     number = F.when(F.col("user_id").isNotNull(), F.greatest(F.lit(0), F.floor(F.col("user_id") % 100 / 5)))
-    samples = F.array_compact(F.array(F.lit("all"), F.lpad(number.cast("string"), 2, "0")))
-    visits = visits.select("*", F.explode(samples).alias("sample"))
-
-    def sessions(step: str) -> Column:
-        return F.count_distinct(F.when(F.col(step) > 0, F.struct("user_session"))).alias(f"{step}_sessions")
-
-    found = visits.groupBy("sample").agg(
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("user_session").alias("sessions"),
-        *[sessions(step) for step in (VIEW, CART, PURCHASE)],
-        *[F.sum(step).alias(step) for step in (VIEW, CART, PURCHASE)],
+    label = F.lpad(number.cast("string"), 2, "0")
+    in_samples = ev.groupBy(label.alias("sample"), "user_session").agg(*[count_step(step).alias(step) for step in steps])
+    in_all = in_samples.groupBy("user_session").agg(*[F.sum(step).alias(step) for step in steps]).withColumn("sample", F.lit("all"))
+    sessions = in_samples.where("sample IS NOT NULL").unionByName(in_all).groupBy("sample").agg(
+        F.count("user_session").alias("sessions"),
+        *[F.count_if(F.col(step) > 0).alias(f"{step}_sessions") for step in steps],
+        *[F.sum(step).alias(step) for step in steps],
     )
+    known = ev.select("user_id").where("user_id IS NOT NULL").distinct()
+    users = known.select(F.explode(F.array(F.lit("all"), label)).alias("sample")).groupBy("sample").agg(F.count("*").alias("users"))
+    found = sessions.join(users, "sample", "left").withColumn("users", F.coalesce("users", F.lit(0)))
     return found.select(
         "sample",
         "users",
