@@ -31,22 +31,24 @@ def user_sample_spread(ev: DataFrame) -> DataFrame:
     The spread between the samples tells how far a single one can be off. Rows
     without a user are in no sample. Sessions count once in each sample that has a
     user of theirs; a NULL session is one session, but isn't counted as one in
-    ``sessions``. Sessions and users are grouped before they are counted, so that no
-    task holds a row for each of several distinct counts.
+    ``sessions``. The log is read once and first reduced to users' sessions. Users and
+    sessions are grouped before they are counted, so that no task holds a row for
+    each of several distinct counts.
     """
     steps = (VIEW, CART, PURCHASE)
+    visits = ev.groupBy("user_id", "user_session").agg(*[count_step(step).alias(step) for step in steps])
     number = F.when(F.col("user_id").isNotNull(), F.greatest(F.lit(0), F.floor(F.col("user_id") % 100 / 5)))
-    label = F.lpad(number.cast("string"), 2, "0")
-    in_samples = ev.groupBy(label.alias("sample"), "user_session").agg(*[count_step(step).alias(step) for step in steps])
-    in_all = in_samples.groupBy("user_session").agg(*[F.sum(step).alias(step) for step in steps]).withColumn("sample", F.lit("all"))
-    sessions = in_samples.where("sample IS NOT NULL").unionByName(in_all).groupBy("sample").agg(
-        F.count("user_session").alias("sessions"),
-        *[F.count_if(F.col(step) > 0).alias(f"{step}_sessions") for step in steps],
-        *[F.sum(step).alias(step) for step in steps],
+    samples = F.array_compact(F.array(F.lit("all"), F.lpad(number.cast("string"), 2, "0")))
+    user = F.struct(F.col("user_id").alias("user"), F.lit(None).cast("string").alias("session"), F.lit(False).alias("visit"))
+    session = F.struct(F.lit(None).cast("long").alias("user"), F.col("user_session").alias("session"), F.lit(True).alias("visit"))
+    members = visits.select("*", F.explode(samples).alias("sample")).select("sample", *steps, F.explode(F.array(user, session)).alias("member"))
+    members = members.groupBy("sample", "member.user", "member.session", "member.visit").agg(*[F.sum(step).alias(step) for step in steps])
+    found = members.groupBy("sample").agg(
+        F.count("user").alias("users"),
+        F.count("session").alias("sessions"),
+        *[F.count_if(F.col("visit") & (F.col(step) > 0)).alias(f"{step}_sessions") for step in steps],
+        *[F.sum(F.when(F.col("visit"), F.col(step))).alias(step) for step in steps],
     )
-    known = ev.select("user_id").where("user_id IS NOT NULL").distinct()
-    users = known.select(F.explode(F.array(F.lit("all"), label)).alias("sample")).groupBy("sample").agg(F.count("*").alias("users"))
-    found = sessions.join(users, "sample", "left").withColumn("users", F.coalesce("users", F.lit(0)))
     return found.select(
         "sample",
         "users",
